@@ -159,3 +159,31 @@ def payment_status_breakdown(orders: DataFrame) -> DataFrame:
         F.coalesce("payment_status", F.lit("UNKNOWN")).alias("payment_status"), "revenue")
     return df.groupBy("sales_month", "payment_status").agg(
         F.count(F.lit(1)).alias("order_lines"), total("revenue").alias("revenue"))
+
+
+def customer_activity_summary(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
+    """One profile row per customer from order lines and web events (pre-aggregated per customer)."""
+    from martlake.functions import iso_timestamp
+
+    order_side = (with_revenue(orders.where(F.col("customer_id").isNotNull()))
+                  .withColumn("_d", iso_date("order_date"))
+                  .groupBy("customer_id")
+                  .agg(F.count(F.lit(1)).alias("order_lines"), total("revenue").alias("total_revenue"),
+                       F.min("_d").alias("first_order_date"), F.max("_d").alias("last_order_date")))
+    event_side = (events.where(F.col("customer_id").isNotNull())
+                  .groupBy("customer_id")
+                  .agg(F.count_distinct("event_id").alias("events"),
+                       F.max(iso_timestamp("event_timestamp")).alias("last_event_time")))
+    return (customers.select("customer_id")
+            .join(order_side, "customer_id", "left")
+            .join(event_side, "customer_id", "left")
+            .select("customer_id", F.coalesce("order_lines", F.lit(0)).alias("order_lines"),
+                    "total_revenue", "first_order_date", "last_order_date",
+                    F.coalesce("events", F.lit(0)).alias("events"), "last_event_time"))
+
+
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Revenue and line count per parseable order date (unparseable dates left out)."""
+    dated = with_revenue(orders).withColumn("day", iso_date("order_date")).where(F.col("day").isNotNull())
+    return dated.groupBy("day").agg(total("revenue").alias("revenue"),
+                                    F.count(F.lit(1)).alias("order_lines"))
