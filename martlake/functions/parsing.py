@@ -63,8 +63,19 @@ def date_key(date_col) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def hour_bucket(ts_col) -> Column:
-    """Hours since 1970-01-01 of a TIMESTAMP_NTZ, from its fields (no zone)."""
+def epoch_seconds(ts_col) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, from its fields (no zone)."""
     ts = _col(ts_col)
-    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24
-            + F.hour(ts))
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def time_bucket(ts_col, seconds: int) -> Column:
+    """Index of the ``seconds``-wide slot holding a TIMESTAMP_NTZ (slots start at whole seconds).
+
+    The result is never NULL (a NULL time gets slot 0).  A nullable join key makes
+    the optimizer add an ``IS NOT NULL`` filter below the projection, copying the
+    whole timestamp parse into it several times; a non-nullable key avoids that.
+    """
+    slot = F.floor(epoch_seconds(ts_col) / F.lit(seconds)).cast("long")
+    return F.coalesce(slot, F.lit(0).cast("long"))

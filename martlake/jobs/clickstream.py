@@ -38,10 +38,12 @@ SELECT *, event_timestamp - lag(event_timestamp) OVER (PARTITION BY customer_id
 FROM ({CLEAN_EVENTS_SQL})
 """
 
+# Copies of one event are peers in the ordering; the flagged copy counts first so
+# both copies of a session's first event carry that session's number.
 SESSIONIZE_CLICKS_SQL = f"""
 WITH g AS ({EVENT_GAPS_SQL}),
 f AS (SELECT *, (time_diff IS NULL OR time_diff > INTERVAL 30 MINUTE) AS new_session FROM g)
-SELECT *, sum(new_session::BIGINT) OVER (ORDER BY customer_id, event_timestamp, event_id
+SELECT *, sum(new_session::BIGINT) OVER (ORDER BY customer_id, event_timestamp, event_id, new_session DESC
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
 FROM f
 """
@@ -62,7 +64,7 @@ SESSION_COUNT_SQL = f"SELECT count(DISTINCT session_id) AS total_sessions FROM (
 
 def events_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count of every session."""
-    return ops.events_per_session(ops.sessionize(clean_events(spark, data_dir)))
+    return ops.events_per_session(clean_events(spark, data_dir))
 
 
 EVENTS_PER_SESSION_SQL = f"""

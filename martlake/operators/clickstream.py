@@ -1,122 +1,133 @@
 """Clickstream operators: gaps between events, sessions, traffic shares.
 
-Sessions follow the 30-minute inactivity rule: a customer's events, ordered by
-time then event id, start a new session at the first event and after any gap
-strictly longer than 30 minutes.
-
-Skew.  One account (a crawler) can hold a large share of all events, so no step
-partitions events by customer alone.  Events are partitioned by (customer, hour
-of event time).  Inside an hour bucket the previous event comes from a window;
-for the first event of a bucket it comes from the last event of the customer's
-previous active bucket, found on the small (customer, hour) summary table.
-Session numbers are built the same way: running counts inside a bucket, plus
-the customer's sessions in earlier buckets, plus a global offset of all
-customers before it (see :mod:`martlake.operators.ordering`).
+Sessions follow the inactivity rule: a customer's events, ordered by time then
+event id, start a new session at the first event and after any gap strictly
+longer than the session gap (30 minutes by default).
+
+Design.  Events are grouped into (customer, slot) cells, where a slot is a
+time interval exactly as wide as the gap.  Two events in one slot are less
+than a gap apart, so a session can only start at the first event of a cell,
+and only when the cell's first time is more than a gap after the customer's
+previous active cell's last time.  Session counts, sizes, bounces and global
+session numbers therefore come from the small per-cell summary (a hash
+aggregate combined on the map side) and windows over it.  Only event-level
+outputs need a window over events, partitioned by (customer, slot): an
+account that holds a large share of all events (a crawler) is spread over
+as many tasks as it has active slots, never gathered into one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martlake.functions import hour_bucket
+from martlake.functions import time_bucket
 from martlake.operators.ordering import running_offsets
 
 SESSION_GAP = "30 minutes"
 EVENT_COLUMNS = ["event_id", "customer_id", "event_timestamp", "page_url", "device_type"]
-_KEY = ["customer_id", "_bucket"]
-_ORDER = ["event_timestamp", "event_id"]
-
+_CELL = ["customer_id", "_slot"]
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
-def _in_bucket() -> W:
-    return W.partitionBy(*_KEY).orderBy(*_ORDER)
 
+def gap_seconds(gap: str | int) -> int:
+    """Seconds in a gap given as ``"30 minutes"``, ``"1 hour"`` or a number of seconds."""
+    if isinstance(gap, int):
+        return gap
+    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", gap)
+    if not m:
+        raise ValueError(f"unsupported gap: {gap!r}")
+    return int(m.group(1)) * _UNITS[m.group(2)]
 
-def with_previous_event(events: DataFrame) -> DataFrame:
-    """Add ``_bucket`` and ``_prev``: (event_timestamp, event_id, page_url) of the customer's previous event."""
-    e = events.withColumn("_bucket", hour_bucket("event_timestamp"))
-    point = F.struct("event_timestamp", "event_id", "page_url")
-    last = e.groupBy(*_KEY).agg(F.max(point).alias("_last"))
-    carry = last.select(*_KEY, F.lag("_last").over(
-        W.partitionBy("customer_id").orderBy("_bucket")).alias("_carry"))
-    joined = e.join(carry, _KEY)
-    prev = F.coalesce(F.lag(point).over(_in_bucket()), F.col("_carry"))
-    return joined.withColumn("_prev", prev).drop("_carry")
 
+def _over_gap(diff, seconds: int):
+    return diff > F.expr(f"INTERVAL '{seconds}' SECOND")
 
-def event_gaps(events: DataFrame) -> DataFrame:
-    """Clean events plus ``time_diff`` to the same customer's previous event (NULL for the first)."""
-    p = with_previous_event(events)
-    return p.select(*EVENT_COLUMNS, (F.col("event_timestamp") - F.col("_prev.event_timestamp"))
-                    .alias("time_diff"))
 
+def activity_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """One row per (customer_id, _slot) with first/last time, event count and session numbering.
 
-def session_flags(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Events with ``time_diff``, ``new_session`` and ``_bucket``/``_prev`` helpers."""
-    p = with_previous_event(events)
-    diff = F.col("event_timestamp") - F.col("_prev.event_timestamp")
-    return (p.withColumn("time_diff", diff)
-            .withColumn("new_session", F.col("time_diff").isNull()
-                        | (F.col("time_diff") > F.expr(f"INTERVAL {gap}"))))
+    ``_prev_last``: last time of the customer's previous active cell; ``_starts``:
+    1 when a session starts in this cell; ``session_seq``: the number, within the
+    customer, of the session the cell belongs to.
+    """
+    g = gap_seconds(gap)
+    cells = (events.select("customer_id", "event_timestamp",
+                           time_bucket("event_timestamp", g).alias("_slot"))
+             .groupBy(*_CELL)
+             .agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
+                  F.count(F.lit(1)).alias("_events")))
+    by_customer = W.partitionBy("customer_id").orderBy("_slot")
+    cells = cells.withColumn("_prev_last", F.lag("_last").over(by_customer))
+    starts = (F.col("_prev_last").isNull()
+              | _over_gap(F.col("_first") - F.col("_prev_last"), g)).cast("long")
+    return (cells.withColumn("_starts", starts)
+            .withColumn("session_seq", F.sum("_starts").over(
+                by_customer.rowsBetween(W.unboundedPreceding, W.currentRow))))
+
+
+def session_summary(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """One row per session: customer_id, session_seq, session_start, session_end, events."""
+    return (activity_cells(events, gap).groupBy("customer_id", "session_seq")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_events").alias("events")))
+
+
+def numbered_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """Activity cells with ``session_id``: global numbers 1..N in (customer, time) order."""
+    cells = activity_cells(events, gap)
+    per_customer = cells.groupBy("customer_id").agg(F.max("session_seq").alias("_sessions"))
+    starts = running_offsets(per_customer, [F.col("customer_id").asc()], "_sessions", "_start")
+    return (cells.join(starts.select("customer_id", "_start"), "customer_id")
+            .withColumn("session_id", (F.col("_start") + F.col("session_seq")).cast("long"))
+            .drop("_start"))
 
 
-def _numbered(events: DataFrame, gap: str) -> tuple[DataFrame, DataFrame]:
-    """Flagged events with ``_local`` (sessions started so far in the bucket) and per-bucket starts."""
-    flagged = session_flags(events, gap)
-    upto = _in_bucket().rowsBetween(W.unboundedPreceding, W.currentRow)
-    flagged = flagged.withColumn("_local", F.sum(F.col("new_session").cast("long")).over(upto))
-    buckets = flagged.groupBy(*_KEY).agg(F.sum(F.col("new_session").cast("long")).alias("_n"))
-    earlier = W.partitionBy("customer_id").orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return flagged, buckets
+def _event_level(events: DataFrame, cells: DataFrame, g: int, extra=()) -> DataFrame:
+    """Join events to their cell and derive each event's previous time within the customer."""
+    e = events.withColumn("_slot", time_bucket("event_timestamp", g))
+    joined = e.join(cells.select(*_CELL, "_prev_last", *extra), _CELL)
+    in_cell = W.partitionBy(*_CELL).orderBy("event_timestamp", "event_id")
+    prev = F.coalesce(F.lag("event_timestamp").over(in_cell), F.col("_prev_last"))
+    return joined.withColumn("time_diff", F.col("event_timestamp") - prev)
 
 
-def customer_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Events with ``session_seq``, the session's number within its customer (1, 2, ...)."""
-    flagged, buckets = _numbered(events, gap)
-    out = flagged.join(buckets.select(*_KEY, "_before"), _KEY)
-    return out.select(*EVENT_COLUMNS, "time_diff", "new_session",
-                      (F.col("_before") + F.col("_local")).alias("session_seq"))
+def event_gaps(events: DataFrame) -> DataFrame:
+    """Events plus ``time_diff`` to the same customer's previous event (NULL for the first)."""
+    g = gap_seconds(SESSION_GAP)
+    return _event_level(events, activity_cells(events, g), g).select(*EVENT_COLUMNS, "time_diff")
 
 
-def sessionize(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def sessionize(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
     """Events with ``time_diff``, ``new_session`` and ``session_id`` numbered 1..N over all customers.
 
     Ids follow (customer_id, event_timestamp, event_id) order, so each customer's
-    sessions carry consecutive ids.
+    sessions carry consecutive ids.  A gap of exactly ``gap`` continues a session.
     """
-    flagged, buckets = _numbered(events, gap)
-    per_customer = buckets.groupBy("customer_id").agg(F.sum("_n").alias("_sessions"))
-    starts = running_offsets(per_customer, [F.col("customer_id").asc()], "_sessions", "_start")
-    base = (buckets.join(starts.select("customer_id", "_start"), "customer_id")
-            .select(*_KEY, (F.col("_start") + F.col("_before")).alias("_base")))
-    out = flagged.join(base, _KEY)
-    return out.select(*EVENT_COLUMNS, "time_diff", "new_session",
-                      (F.col("_base") + F.col("_local")).cast("long").alias("session_id"))
-
+    g = gap_seconds(gap)
+    out = _event_level(events, numbered_cells(events, g), g, extra=("session_id",))
+    new = F.col("time_diff").isNull() | _over_gap(F.col("time_diff"), g)
+    return out.select(*EVENT_COLUMNS, "time_diff", new.alias("new_session"), "session_id")
 
-def session_count(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Number of sessions: the count of session starts (0 on empty input)."""
-    return session_flags(events, gap).agg(
-        F.count_if("new_session").cast("long").alias("total_sessions"))
 
+def session_count(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """Number of sessions (0 on empty input)."""
+    return activity_cells(events, gap).agg(
+        F.coalesce(F.sum("_starts"), F.lit(0)).cast("long").alias("total_sessions"))
 
-def session_sizes(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """One row per session: customer_id, session_seq, first event time and event count."""
-    return (customer_sessions(events, gap).groupBy("customer_id", "session_seq")
-            .agg(F.min("event_timestamp").alias("session_start"),
-                 F.max("event_timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("events")))
 
+def events_per_session(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """(session_id, customer_id, events) with the global numbering of :func:`sessionize`."""
+    return (numbered_cells(events, gap).groupBy("session_id", "customer_id")
+            .agg(F.sum("_events").cast("long").alias("events")))
 
-def events_per_session(sessionized: DataFrame) -> DataFrame:
-    return sessionized.groupBy("session_id", "customer_id").agg(F.count(F.lit(1)).alias("events"))
 
-
-def bounce_rate(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def bounce_rate(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
     """Sessions, one-event sessions and 100 * bounced / total (2 places, 0 when no sessions)."""
-    sizes = session_sizes(events, gap)
+    sizes = session_summary(events, gap)
     stats = sizes.agg(F.count(F.lit(1)).alias("total_sessions"),
                       F.count_if(F.col("events") == 1).cast("long").alias("bounced_sessions"))
     rate = F.round(F.try_divide(F.col("bounced_sessions").cast("decimal(20,0)") * 100,
@@ -124,6 +135,13 @@ def bounce_rate(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return stats.withColumn("bounce_rate", F.coalesce(rate.cast("double"), F.lit(0.0)))
 
 
+def daily_sessions(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """Sessions started and bounces per day of each session's first event."""
+    return (session_summary(events, gap).groupBy(F.to_date("session_start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.col("events") == 1).cast("long").alias("bounces")))
+
+
 def top_pages(events: DataFrame, k: int = 5) -> DataFrame:
     """The k most visited non-NULL pages; ties to the page first in byte order."""
     return (events.where(F.col("page_url").isNotNull()).groupBy("page_url")
@@ -147,9 +165,29 @@ def daily_device_traffic(events: DataFrame) -> DataFrame:
                  F.count_distinct("customer_id").alias("visitors")))
 
 
-def daily_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions started and bounces per day of each session's first event."""
-    sizes = session_sizes(events, gap)
-    return (sizes.groupBy(F.to_date("session_start").alias("day"))
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count_if(F.col("events") == 1).cast("long").alias("bounces")))
+def page_moves(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """Weighted page-to-page moves inside sessions: (src, dst, weight).
+
+    Consecutive events of one session (by time, then event id) with both pages
+    present give one move.  The previous event of a cell's first event is the
+    last event of the customer's previous cell, taken from the small table of
+    cell-last pages.
+    """
+    g = gap_seconds(gap)
+    cells = activity_cells(events, g)
+    e = events.withColumn("_slot", time_bucket("event_timestamp", g))
+    in_cell = W.partitionBy(*_CELL).orderBy("event_timestamp", "event_id")
+    w = (e.withColumn("_prev_page", F.lag("page_url").over(in_cell))
+         .withColumn("_is_first", F.lag("event_id").over(in_cell).isNull())
+         .withColumn("_is_last", F.lead("event_id").over(in_cell).isNull()))
+    last_pages = w.where("_is_last").select(*_CELL, F.col("page_url").alias("_last_page"))
+    carry = (last_pages.join(cells.select(*_CELL, "_starts"), _CELL)
+             .select(*_CELL, "_starts", F.lag("_last_page").over(
+                 W.partitionBy("customer_id").orderBy("_slot")).alias("_carry_page")))
+    moves = (w.join(carry, _CELL)
+             .where(~(F.col("_is_first") & (F.col("_starts") == 1)))
+             .select(F.when(F.col("_is_first"), F.col("_carry_page"))
+                     .otherwise(F.col("_prev_page")).alias("src"),
+                     F.col("page_url").alias("dst")))
+    return (moves.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
