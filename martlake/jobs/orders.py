@@ -44,9 +44,9 @@ def batch_elt_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_ELT_ORDER_FEED_SQL = f"""
 WITH v AS (SELECT seq, order_id, order_date, coalesce({_AMOUNT}, 0) AS a FROM order_feed)
-SELECT order_id, {iso_date_sql('arg_min(order_date, seq)')} AS order_date,
-       CAST(arg_min(a, seq) AS DECIMAL(18,2)) AS amount, {_USD.format(a='arg_min(a, seq)')} AS amount_usd
-FROM v WHERE a > 0 GROUP BY order_id
+SELECT order_id, {iso_date_sql('order_date')} AS order_date, CAST(a AS DECIMAL(18,2)) AS amount,
+       {_USD.format(a='a')} AS amount_usd
+FROM v WHERE a > 0 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1
 """
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlake.jobs.clickstream import SESSIONIZE_CLICKS_SQL
 from martlake.jobs.sqlparts import CLEAN_EVENTS_SQL, city_sql, iso_date_sql, iso_timestamp_sql
+from martlake.sources import REQUIRED_COLUMNS
 from martlake.operators import quality as ops
 from martlake.operators.sales import customer_activity_summary as activity
 from martlake.plans import shop
@@ -81,6 +83,17 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.column_report(spark, tables)
 
 
+_REQUIRED_ROWS = ", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+REQUIRED_COLUMNS_CHECK_SQL = f"""
+WITH req(table_name, column_name) AS (VALUES {_REQUIRED_ROWS})
+SELECT r.table_name, r.column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = r.table_name AND c.column_name = r.column_name) AS present
+FROM req r
+"""
+
+
 def city_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw city spelling with its standardized form."""
     return ops.city_spellings(read_table(spark, data_dir, "shoppers"))
@@ -219,6 +232,9 @@ def clickstream_sessionize_export(spark: SparkSession, data_dir: str) -> DataFra
     return stored
 
 
+CLICKSTREAM_SESSIONIZE_EXPORT_SQL = SESSIONIZE_CLICKS_SQL
+
+
 def csv_parquet_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size on disk and rows read back of the sessionized clickstream in CSV and in Parquet."""
     _, report = shop.clickstream_export(spark, read_table(spark, data_dir, "web_events"),
