@@ -106,14 +106,14 @@ def batch_elt(spark: SparkSession, raw: DataFrame, raw_table: str, clean_table:
 
 
 def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str,
-                    rate=INR_TO_USD) -> DataFrame:
+                    rate=INR_TO_USD) -> int:
     """Apply one or more daily deliveries to the clean table, adding only unseen order ids.
 
     ``deliveries`` holds order-file lines plus ``delivery`` (the arrival order).
     Each delivery is cleaned with the ETL rules; an order id is taken from the
     earliest delivery that holds a valid line for it (lowest ``seq`` within it)
     and appended only if the target does not have it yet, so a repeated
-    delivery adds nothing.  Returns the rows appended.
+    delivery adds nothing.  Returns the number of rows appended.
     """
     dated = deliveries.withColumn("_date", iso_date("order_date")).where(F.col("_date").isNotNull())
     positive = dated.withColumn("_amount", _filled_amount()).where(F.col("_amount") > 0)
@@ -127,8 +127,10 @@ def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str
     if exists:
         loaded = spark.read.parquet(target_path).select("order_id")
         clean = clean.join(loaded, "order_id", "left_anti")
-    clean.write.mode("append").option("compression", "zstd").parquet(target_path)
-    return clean
+    appended = Observation("appended")
+    clean.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append") \
+        .option("compression", "zstd").parquet(target_path)
+    return int(appended.get.get("rows", 0))
 
 
 def reconcile(outputs: dict[str, DataFrame], reference: str = "etl") -> DataFrame:
