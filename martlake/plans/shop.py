@@ -156,6 +156,8 @@ def export_purchases_by_month(spark: SparkSession, purchases: DataFrame, path: s
     return spark.read.schema(schema).parquet(path)
 
 
+# CSV text of event times: full microseconds (the writer's default keeps milliseconds)
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SESSIONIZED_SCHEMA = ("event_id BIGINT, customer_id BIGINT, event_timestamp TIMESTAMP_NTZ, page_url STRING, "
                       "device_type STRING, time_diff INTERVAL DAY TO SECOND, new_session BOOLEAN, "
                       "session_id BIGINT")
@@ -177,7 +179,7 @@ def clickstream_export(spark: SparkSession, events: DataFrame, out_dir: str) ->
     parquet_sink(sessionized, parquet_path)
     stored = spark.read.schema(SESSIONIZED_SCHEMA).parquet(parquet_path)
     (stored.write.mode("overwrite").option("header", True).option("escape", '"')
-     .csv(csv_path))
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(csv_path))
     sizes = stored.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
     report = {
         "sessions": sizes.agg(F.count(F.lit(1)).alias("total_sessions")),
@@ -194,7 +196,7 @@ def clickstream_export(spark: SparkSession, events: DataFrame, out_dir: str) ->
 
 def read_sessionized_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).option("escape", '"').schema(SESSIONIZED_SCHEMA)
-            .csv(path))
+            .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
 
 
 def format_footprint(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
