@@ -55,8 +55,8 @@ def activity_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame
     customer, of the session the cell belongs to.
     """
     g = gap_seconds(gap)
-    cells = (events.select("customer_id", "event_timestamp",
-                           time_bucket("event_timestamp", g).alias("_slot"))
+    slot = F.col("_slot") if "_slot" in events.columns else time_bucket("event_timestamp", g).alias("_slot")
+    cells = (events.select("customer_id", "event_timestamp", slot)
              .groupBy(*_CELL)
              .agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
                   F.count(F.lit(1)).alias("_events")))
@@ -88,7 +88,7 @@ def numbered_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame
 
 def _event_level(events: DataFrame, cells: DataFrame, g: int, extra=()) -> DataFrame:
     """Join events to their cell and derive each event's previous time within the customer."""
-    e = events.withColumn("_slot", time_bucket("event_timestamp", g))
+    e = events if "_slot" in events.columns else events.withColumn("_slot", time_bucket("event_timestamp", g))
     joined = e.join(cells.select(*_CELL, "_prev_last", *extra), _CELL)
     in_cell = W.partitionBy(*_CELL).orderBy("event_timestamp", "event_id")
     prev = F.coalesce(F.lag("event_timestamp").over(in_cell), F.col("_prev_last"))
