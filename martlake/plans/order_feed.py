@@ -8,7 +8,7 @@ times costs no more than any other).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions import INR_TO_USD, MONEY, iso_date, nan_to_null, to_usd
@@ -57,17 +57,14 @@ def batch_etl(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_p
               rate=INR_TO_USD) -> tuple[DataFrame, dict]:
     """Extract, clean, then replace the clean table; optionally store the quarantined lines.
 
-    Returns the stored table and a report with rows extracted and rows kept,
-    gathered while the load runs.
+    Returns the stored table and a report with rows extracted and rows kept.
     """
-    extract = Observation("extract")
-    observed = raw.observe(extract, F.count(F.lit(1)).alias("rows"))
-    parquet_sink(etl_clean(observed, rate), table_path)
+    extracted = raw.select(F.count(F.lit(1))).first()[0]
+    parquet_sink(etl_clean(raw, rate), table_path)
     if quarantine_path:
         parquet_sink(quarantine_reasons(raw), quarantine_path)
     stored = spark.read.parquet(table_path)
-    report = {"rows_extracted": extract.get.get("rows", 0),
-              "rows_kept": stored.select(F.count(F.lit(1))).first()[0]}
+    report = {"rows_extracted": extracted, "rows_kept": stored.select(F.count(F.lit(1))).first()[0]}
     return stored, report
 
 
@@ -106,14 +103,14 @@ def batch_elt(spark: SparkSession, raw: DataFrame, raw_table: str, clean_table:
 
 
 def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str,
-                    rate=INR_TO_USD) -> int:
+                    rate=INR_TO_USD) -> None:
     """Apply one or more daily deliveries to the clean table, adding only unseen order ids.
 
     ``deliveries`` holds order-file lines plus ``delivery`` (the arrival order).
     Each delivery is cleaned with the ETL rules; an order id is taken from the
     earliest delivery that holds a valid line for it (lowest ``seq`` within it)
     and appended only if the target does not have it yet, so a repeated
-    delivery adds nothing.  Returns the number of rows appended.
+    delivery adds nothing.
     """
     dated = deliveries.withColumn("_date", iso_date("order_date")).where(F.col("_date").isNotNull())
     positive = dated.withColumn("_amount", _filled_amount()).where(F.col("_amount") > 0)
@@ -127,10 +124,7 @@ def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str
     if exists:
         loaded = spark.read.parquet(target_path).select("order_id")
         clean = clean.join(loaded, "order_id", "left_anti")
-    appended = Observation("appended")
-    clean.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append") \
-        .option("compression", "zstd").parquet(target_path)
-    return int(appended.get.get("rows", 0))
+    clean.write.mode("append").option("compression", "zstd").parquet(target_path)
 
 
 def reconcile(outputs: dict[str, DataFrame], reference: str = "etl") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions import date_key, line_revenue, month_key
@@ -107,11 +107,9 @@ def staging_load(spark: SparkSession, data_dir: str, out_path: str, poke_seconds
     raw = spark.read.parquet(source)
     quality.require_columns(raw, ["customer_id"], "purchases")
     raw = raw.select(*[f.name for f in schema_of("purchases").fields])
-    extract = Observation("extract")
-    observed = raw.observe(extract, F.count(F.lit(1)).alias("rows"))
-    staged = observed.dropna(subset=["order_id", "customer_id"]).distinct()
+    report = {"extracted_rows": raw.select(F.count(F.lit(1))).first()[0]}
+    staged = raw.dropna(subset=["order_id", "customer_id"]).distinct()
     parquet_sink(staged, out_path)
-    report = {"extracted_rows": extract.get.get("rows", 0)}
     return spark.read.parquet(out_path), report
 
 
