@@ -127,12 +127,12 @@ def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str
     clean.write.mode("append").option("compression", "zstd").parquet(target_path)
 
 
-def reconcile(outputs: dict[str, DataFrame], reference: str = "etl") -> DataFrame:
-    """Rows, distinct orders and rows absent from the reference output, per named output."""
-    ref = outputs[reference].select("order_id", "amount_usd").distinct()
+def reconcile(outputs: dict[str, DataFrame], baseline: str = "etl") -> DataFrame:
+    """Rows, distinct orders and rows absent from the baseline output, per named output."""
+    ref = outputs[baseline].select("order_id", "amount_usd").distinct()
     parts = None
     for name, df in outputs.items():
-        missing = (F.lit(0).cast("long") if name == reference else
+        missing = (F.lit(0).cast("long") if name == baseline else
                    df.select("order_id", "amount_usd")
                    .join(ref, ["order_id", "amount_usd"], "left_anti")
                    .select(F.count(F.lit(1))).scalar())

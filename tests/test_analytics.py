@@ -1,4 +1,4 @@
-"""Open-ended analytics judged by held-out accuracy on data with a known structure."""
+"""Open-ended analytics measured by held-out accuracy on data with a known structure."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ BASE = dt.datetime(2024, 1, 1)
 
 
 def _brute_sessions(rows):
-    """Reference sessionization: sort, compare gaps, number sessions globally."""
+    """Plain-Python sessionization: sort, compare gaps, number sessions globally."""
     ordered = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
     out, last, sid = [], {}, 0
     for eid, cust, ts, page in ordered:
