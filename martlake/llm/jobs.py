@@ -6,10 +6,13 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds one
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import quality_rules
+from martlake.llm import bpe, chat_format, quality_rules, sharding, warc
+from martlake.session import scratch_path
 from martlake.sources.tables import table_path
 
 
@@ -24,3 +27,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"),
         quality_rules.passes("standard").alias("kept"), "n_lines", "failure_bits")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and decoded text of every document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.encode_texts(_table(spark, data_dir, "documents"), path, with_ids=False, with_digests=True)
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and describe each record."""
+    folder = scratch_path(spark, "warc")
+    files = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, files, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations for training and describe each as read back from its tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chat_format.summarize(chat_format.format_turns(turns, path), path)
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of every document, with shards of near equal bytes."""
+    placed = sharding.assign_shards(_table(spark, data_dir, "documents"), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
