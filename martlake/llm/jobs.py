@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, chat_format, quality_rules, sharding, warc
+from martlake.llm import bpe, chat_format, quality_rules, sharding, toxicity, warc
 from martlake.session import scratch_path
 from martlake.sources.tables import table_path
 
@@ -20,6 +20,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids, chosen by hash, is kept from training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality_rules.rule_ledger(_table(spark, data_dir, "documents"))
