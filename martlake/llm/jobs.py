@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, chat_format, quality_rules, sharding, toxicity, warc
+from martlake.llm import bpe, chat_format, near_duplicates, quality_rules, sharding, toxicity, warc
 from martlake.session import scratch_path
 from martlake.sources.tables import table_path
 
@@ -38,6 +38,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_rules.passes("standard").alias("kept"), "n_lines", "failure_bits")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, on sets of two-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and decoded text of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
