@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, chat_format, near_duplicates, quality_rules, sharding, toxicity, warc
+from martlake.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, quality_rules, sharding, toxicity, warc
 from martlake.session import scratch_path
 from martlake.sources.tables import table_path
 
@@ -38,6 +38,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_rules.passes("standard").alias("kept"), "n_lines", "failure_bits")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many went."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, removed="n_removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row per document and item."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on sets of two-word shingles."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=2, percent=80)

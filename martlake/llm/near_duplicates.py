@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
+from martlake.llm.joins import small_side
 from martlake.llm.textcols import hashes_of, with_shingles, words_of
 from martlake.session import checkpoint_dir
 
@@ -38,22 +39,22 @@ def shingle_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: s
         "id", *keep, F.sort_array(F.array_distinct("runs")).alias("shingles"))
 
 
-def _proposed(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes whose sketches overlap enough to be near duplicates."""
-    values = classes.select("id", F.explode("sketch").alias("v"))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    # A value that only one class holds proposes nothing, but it takes a place among the rarest.
-    ranked = (values.join(counts, "v").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("docs", "v"))).alias("shared"))
-              .join(classes.select("id", F.size("sketch").alias("held")), "id")
-              .select("id", F.explode(F.slice("shared", 1, F.greatest(F.lit(4), F.size("shared") + LISTED - F.col("held"))))
-                      .alias("s")).select("id", "s.v").checkpoint())
-    listed = ranked.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    short = ranked.join(listed.where(F.col("docs") <= SHORT_LIST), "v").select("v", "id")
+def pairs_in_lists(ranked: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) proposed by inverted lists given as rows (v, id).
+
+    A short list proposes all its pairs.  In a longer one every member is paired with a few
+    hubs only, so the pairs grow with the rows and not with the square of a list.
+    """
+    # Most lists hold two members, which their least and greatest give at once.
+    listed = ranked.groupBy("v").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("a"), F.max("id").alias("b")).where("docs > 1")
+    listed = listed.checkpoint()
+    more = ranked.join(small_side(listed.where("docs > 2").select("v", "docs")), "v").checkpoint()
+    short = more.where(F.col("docs") <= SHORT_LIST).select("v", "id")
     pairs = (short.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
              .select("ids", F.posexplode("ids").alias("at", "a"))
-             .select("a", F.explode(F.slice("ids", F.col("at") + 2, SHORT_LIST)).alias("b")))
-    long = ranked.join(listed.where(F.col("docs") > SHORT_LIST), "v").select("v", "id")
-    order = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("hub"))
+             .select("a", F.explode(F.slice("ids", F.col("at") + 2, SHORT_LIST)).alias("b"))
+             .unionByName(listed.where("docs = 2").select("a", "b")))
+    long = more.where(F.col("docs") > SHORT_LIST).select("v", "id")
     hubs = None
     for turn in range(HUBS):
         # The least member by a different hash each time, found by map-side aggregation.
@@ -63,7 +64,19 @@ def _proposed(classes: DataFrame) -> DataFrame:
     stars = long.join(hubs.groupBy("v").agg(F.collect_set("hub").alias("hubs")), "v").select(
         F.col("id"), F.explode("hubs").alias("hub")).where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    return _likely(pairs.unionByName(stars).distinct(), classes)
+    return pairs.unionByName(stars).distinct()
+
+
+def _proposed(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes whose sketches overlap enough to be near duplicates."""
+    values = classes.select("id", F.explode("sketch").alias("v"))
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    # A value that only one class holds proposes nothing, but it takes a place among the rarest.
+    ranked = (values.join(counts, "v").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("docs", "v"))).alias("shared"))
+              .join(classes.select("id", F.size("sketch").alias("held")), "id")
+              .select("id", F.explode(F.slice("shared", 1, F.greatest(F.lit(4), F.size("shared") + LISTED - F.col("held"))))
+                      .alias("s")).select("id", "s.v").checkpoint())
+    return _likely(pairs_in_lists(ranked), classes)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
