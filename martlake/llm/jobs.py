@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, chat_format, decontamination, line_dedup, near_duplicates, quality_rules, sharding, toxicity, warc
+from martlake.llm import (
+    bpe, chat_format, decontamination, line_dedup, near_duplicates, pseudonyms, quality_rules,
+    sharding, toxicity, warc,
+)
 from martlake.session import scratch_path
 from martlake.sources.tables import table_path
 
@@ -44,6 +47,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.without_repeated_lines(docs, removed="n_removed_lines")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key, count="n_replaced")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, one row per document and item."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
