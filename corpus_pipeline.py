@@ -1,16 +1,63 @@
-"""Prepares a text corpus for training: filter, deduplicate, decontaminate, tokenize."""
+"""Prepare a text corpus for training: filter, deduplicate, decontaminate, tokenize.
+
+``STAGES`` lists the steps in order.  Each takes ``(spark, docs, sf_dir)``, where ``docs``
+is what the step before kept and ``sf_dir`` the folder of the source tables.  All but the
+last return the columns of the documents table.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlake.llm import quality_rules
+from martlake.llm import bpe, decontamination, line_dedup, near_duplicates, quality_rules
+from martlake.llm.textcols import WHITE_SPACE
+from martlake.session import scratch_path
+from martlake.sources.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail a quality rule."""
     return quality_rules.keep_good(docs)
 
 
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut lines that repeat an earlier one; a document with nothing left goes."""
+    cut = line_dedup.without_repeated_lines(docs).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.keep_one_per_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark table."""
+    return decontamination.without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document that is left."""
+    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("line dedup", cut_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("BPE encoding", tokenize),
 ]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all stages on the documents table, each on the stored result of the one before."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    for number, (_, stage) in enumerate(STAGES):
+        path = scratch_path(spark, f"corpus-{number}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
