@@ -129,4 +129,5 @@ def keep_good(docs: DataFrame, policy: str = "standard", text_col: str = "text")
     """The rows of ``docs`` that pass a policy, with exactly the columns they came with."""
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
     ledger = rule_ledger(packed, id_col="row")
-    return ledger.where(passes(policy)).select("row.*")
+    # A filter would be moved below the measurements and repeat them for each use; a generator stays.
+    return ledger.select(F.explode(F.when(passes(policy), F.array("row"))).alias("row")).select("row.*")
