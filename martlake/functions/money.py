@@ -51,12 +51,15 @@ def to_usd(amount, rate: Decimal = INR_TO_USD) -> Column:
 def percent(numerator, denominator, places: int | None = 2) -> Column:
     """100 * numerator / denominator as DOUBLE, half-up rounded in decimal.
 
-    NULL when the denominator is 0 or NULL.  Inputs are cast to DECIMAL(28,2)
-    so the quotient keeps ten decimal places before rounding.
+    NULL when the denominator is 0 or NULL.  The rounding is done once, on whole
+    cents: with ``n`` and ``d`` the sizes of both sides, the percentage in its last
+    place is the whole part of ``(2 * scale * n + d) / (2 * d)``.
     """
-    num = _col(numerator).cast("decimal(28,2)")
-    den = _col(denominator).cast("decimal(28,2)")
-    q = F.try_divide(num * F.lit(100), F.nullif(den, F.lit(0)))
-    if places is not None:
-        q = F.round(q, places)
-    return q.cast("double")
+    num, den = _col(numerator).cast("decimal(20,2)"), F.nullif(_col(denominator).cast("decimal(20,2)"), F.lit(0))
+    if places is None:
+        return F.try_divide(num * F.lit(100), den).cast("double")
+    cents = [F.abs(side * F.lit(100)).cast("decimal(20,0)") for side in (num, den)]
+    top = (cents[0] * F.lit(2 * 10 ** (places + 2)) + cents[1]).cast("decimal(38,0)")
+    bottom = (cents[1] * F.lit(2)).cast("decimal(38,0)")
+    whole = F.try_divide(top - top % bottom, bottom).cast("decimal(28,0)")
+    return (whole.cast("double") / F.lit(float(10 ** places))) * F.when((num < 0) != (den < 0), -1.0).otherwise(1.0)

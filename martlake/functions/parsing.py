@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 # yyyy-MM-dd HH:mm:ss with an optional 1 to 6 digit fraction
-ISO_TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # English full month names, as written in catalog dates like "September 5, 2021"
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
-LONG_ENGLISH_DATE_LAYOUT = r"^(" + "|".join(MONTH_NAMES) + r") \d{1,2}, \d{4}$"
+LONG_ENGLISH_DATE_LAYOUT = r"^(" + "|".join(MONTH_NAMES) + r") \d{1,2}, \d{4}\z"
 
 
 def _col(c) -> Column:

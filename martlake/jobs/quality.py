@@ -227,7 +227,7 @@ PARTITIONED_PURCHASES_EXPORT_SQL = (f"SELECT *, strftime(order_date, '%Y-%m') AS
 
 def clickstream_sessionize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized clickstream exported as CSV and Parquet; returns the stored rows."""
-    stored, _ = shop.clickstream_export(spark, read_table(spark, data_dir, "web_events"),
+    stored, _ = shop.clickstream_export(spark, shop.read_validated(spark, data_dir, "web_events"),
                                         scratch_path(spark, "clickstream-export"))
     return stored
 
@@ -237,6 +237,6 @@ CLICKSTREAM_SESSIONIZE_EXPORT_SQL = SESSIONIZE_CLICKS_SQL
 
 def csv_parquet_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size on disk and rows read back of the sessionized clickstream in CSV and in Parquet."""
-    _, report = shop.clickstream_export(spark, read_table(spark, data_dir, "web_events"),
+    _, report = shop.clickstream_export(spark, shop.read_validated(spark, data_dir, "web_events"),
                                         scratch_path(spark, "clickstream-footprint"))
     return shop.format_footprint(spark, report["csv_path"], report["parquet_path"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martlake.functions import date_key, line_revenue, month_key
 from martlake.operators import clickstream, quality
 from martlake.sources import REQUIRED_COLUMNS, data_file_bytes, parquet_sink, partitioned_write
-from martlake.sources.tables import SHOP_TABLES, read_tables, schema_of, table_path
+from martlake.sources.tables import SHOP_TABLES, read_table, read_tables, schema_of, table_path
 
 CLEANERS = {
     "shoppers": quality.clean_shoppers,
@@ -37,13 +37,19 @@ def check_required_columns(tables: dict[str, DataFrame], required=REQUIRED_COLUM
             quality.require_columns(tables[name], cols, name)
 
 
+def read_validated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema, after checking the columns that its files really have."""
+    check_required_columns({name: read_table(spark, data_dir, name, declared=False)})
+    return read_table(spark, data_dir, name)
+
+
 def ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the four shop tables and report read counts, duplicate-email and invalid rows.
 
     Fails (returning nothing) if a table is missing or shoppers lacks a required column.
     """
     tables = read_tables(spark, data_dir, SHOP_TABLES)
-    check_required_columns({"shoppers": tables["shoppers"]})
+    tables["shoppers"] = read_validated(spark, data_dir, "shoppers")
     shoppers, purchases = tables["shoppers"], tables["purchases"]
     return spark.range(1).select(
         _count(shoppers).alias("shoppers_read"),
@@ -136,11 +142,16 @@ def star_schema(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
 
 
 def export_web_events_by_day_device(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    """Clean events written as Parquet partitioned by event_date and device_type; returns the read-back."""
-    clean = quality.clean_web_events(events).withColumn("event_date", F.to_date("event_timestamp"))
-    partitioned_write(clean, path, ["event_date", "device_type"])
+    """Clean events written as Parquet partitioned by event_date and device; returns the read-back.
+
+    A partition folder cannot tell an empty device from a missing one, so the files keep
+    ``device_type`` as it is and the folders take their names from a copy.
+    """
+    clean = quality.clean_web_events(events).withColumns(
+        {"event_date": F.to_date("event_timestamp"), "device": F.col("device_type")})
+    partitioned_write(clean, path, ["event_date", "device"])
     schema = "event_id BIGINT, customer_id BIGINT, event_timestamp TIMESTAMP_NTZ, page_url STRING, " \
-             "device_type STRING, event_date DATE"
+             "device_type STRING, event_date DATE, device STRING"
     return spark.read.schema(schema).parquet(path).select(
         "event_id", "customer_id", "event_timestamp", "page_url", "device_type", "event_date")
 

@@ -61,11 +61,13 @@ def partitioned_write(df: DataFrame, path: str, by, mode: str = "overwrite") ->
     """Write Parquet partitioned by ``by``, one set of files per partition value.
 
     Rows are first clustered by the partition columns so each task writes few
-    partition folders instead of one file per partition per task.
+    partition folders.  The clustering is a rebalance, so adaptive execution cuts a
+    large partition value into several tasks.  An overwrite replaces the whole folder,
+    whatever the session's partition overwrite mode.
     """
     by = list(by)
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).option("compression", "zstd") \
-        .partitionBy(*by).parquet(path)
+    (df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).option("compression", "zstd")
+     .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
 
 
 def table_replace(df: DataFrame, name: str, path: str | None = None) -> None:

@@ -71,9 +71,12 @@ def read_tables(spark: SparkSession, data_dir: str, names=SHOP_TABLES) -> dict[s
 def read_stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's Parquet files as a file stream with the declared schema.
 
-    A file stream watches a folder, so the folder is given and the table's files
-    are picked out by name; new files landing later are read as new micro-batches.
+    A file stream watches a folder.  A table stored as a folder of part files is that
+    folder; a table of one file is picked out of ``data_dir`` by name.  New files landing
+    later are read as new micro-batches.
     """
-    return (spark.readStream.schema(schema_of(name))
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir))
+    reader = spark.readStream.schema(schema_of(name))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -35,14 +35,11 @@ def test_missing_nan_zero_negative_amounts_are_skipped(spark):
     assert [r.order_id for r in order_feed.etl_clean(feed).collect()] == [5]
 
 
-def test_ten_row_order_feed_gives_six_rows(spark):
-    rows = [(1, 101, "2024-01-01", 25.50), (2, 102, "2024-01-02", None), (3, 103, "2024-01-02", 40.00),
-            (4, 104, "2024-01-03", 15.75), (5, 104, "2024-01-03", 15.75), (6, 105, "2024-01-04", -5.00),
-            (7, 106, "2024-01-04", 60.00), (8, 107, "2024-01-05", None), (9, 108, "2024-01-05", 33.20),
-            (10, 109, "2024-01-06", 12.00)]
+def test_feed_with_a_repeat_and_bad_amounts(spark):
+    rows = [(1, 7, "2023-05-02", 250.0), (2, 7, "2023-05-02", 250.0), (3, 8, "2023-05-09", None),
+            (4, 9, "2023-06-11", -30.0), (5, 10, "2023-06-12", 99.5)]
     out = {r.order_id: r.amount_usd for r in order_feed.etl_clean(spark.createDataFrame(rows, FEED)).collect()}
-    assert out == {101: Decimal("0.31"), 103: Decimal("0.48"), 104: Decimal("0.19"), 106: Decimal("0.72"),
-                   108: Decimal("0.40"), 109: Decimal("0.14")}
+    assert out == {7: Decimal("3.00"), 10: Decimal("1.19")}
 
 
 def test_first_valid_line_wins(spark):
