@@ -39,22 +39,31 @@ def shingle_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: s
         "id", *keep, F.sort_array(F.array_distinct("runs")).alias("shingles"))
 
 
-def pairs_in_lists(ranked: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) proposed by inverted lists given as rows (v, id).
+def shared_lists(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Inverted lists, given as rows (v, id), that hold two members or more.
+
+    Returns the lists of exactly two as pairs (a, b), which make up most of them, and the
+    rows (v, id, docs) of the longer ones, ``docs`` being the length of the list.
+    """
+    # The least and greatest member of a list of two are the whole list.
+    listed = (ranked.groupBy("v").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("a"), F.max("id").alias("b"))
+              .where("docs > 1").checkpoint())
+    longer = ranked.select("v", "id").join(small_side(listed.where("docs > 2").select("v", "docs")), "v").checkpoint()
+    return listed.where("docs = 2").select("a", "b"), longer
+
+
+def pairs_in_lists(twos: DataFrame, longer: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) proposed by the lists that ``shared_lists`` returns.
 
     A short list proposes all its pairs.  In a longer one every member is paired with a few
     hubs only, so the pairs grow with the rows and not with the square of a list.
     """
-    # Most lists hold two members, which their least and greatest give at once.
-    listed = ranked.groupBy("v").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("a"), F.max("id").alias("b")).where("docs > 1")
-    listed = listed.checkpoint()
-    more = ranked.join(small_side(listed.where("docs > 2").select("v", "docs")), "v").checkpoint()
-    short = more.where(F.col("docs") <= SHORT_LIST).select("v", "id")
+    short = longer.where(F.col("docs") <= SHORT_LIST).select("v", "id")
     pairs = (short.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
              .select("ids", F.posexplode("ids").alias("at", "a"))
              .select("a", F.explode(F.slice("ids", F.col("at") + 2, SHORT_LIST)).alias("b"))
-             .unionByName(listed.where("docs = 2").select("a", "b")))
-    long = more.where(F.col("docs") > SHORT_LIST).select("v", "id")
+             .unionByName(twos))
+    long = longer.where(F.col("docs") > SHORT_LIST).select("v", "id")
     hubs = None
     for turn in range(HUBS):
         # The least member by a different hash each time, found by map-side aggregation.
@@ -76,7 +85,7 @@ def _proposed(classes: DataFrame) -> DataFrame:
               .join(classes.select("id", F.size("sketch").alias("held")), "id")
               .select("id", F.explode(F.slice("shared", 1, F.greatest(F.lit(4), F.size("shared") + LISTED - F.col("held"))))
                       .alias("s")).select("id", "s.v").checkpoint())
-    return _likely(pairs_in_lists(ranked), classes)
+    return _likely(pairs_in_lists(*shared_lists(ranked)), classes)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:

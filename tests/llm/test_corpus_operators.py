@@ -67,6 +67,25 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert got[1] == LONG + "\nYes." and got[2] == "first" and got[4] is None
 
 
+def test_every_line_of_a_large_group_of_near_copies_goes(spark):
+    # Made up: 300 lines that differ in one or two of 60 words, and 40 that share no word with them.
+    def changed(i):
+        return " ".join(f"new{i}" if k in (i % 60, i // 60 * 7) else w for k, w in enumerate(LONG.split()))
+
+    others = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(40)]
+    texts = [changed(i) for i in range(300)] + others
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("text != ''").collect()}
+    prints = {r.id: r.print & (1 << 64) - 1 for r in line_dedup._fingerprint(line_dedup._lines(docs, "doc_id", "text")).collect()}
+    group = {i: i for i in range(300)}
+    for _ in range(4):  # every two copies are similar in wording, so close fingerprints decide
+        for a in group:
+            for b in group:
+                if (prints[a] ^ prints[b]).bit_count() <= line_dedup.RADIUS:
+                    group[a] = group[b] = min(group[a], group[b])
+    assert left == set(group.values()) | set(range(300, 340))
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     item = " ".join(f"term{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
