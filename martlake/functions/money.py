@@ -38,11 +38,6 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def to_money(c) -> Column:
-    """A double amount as DECIMAL(18,2); NaN and NULL give NULL."""
-    return nan_to_null(c).cast(MONEY)
-
-
 def to_usd(amount, rate: Decimal = INR_TO_USD) -> Column:
     """amount * rate rounded half-up to 2 places, computed in decimal."""
     return F.round(_col(amount).cast(MONEY) * F.lit(Decimal(rate)), 2).cast(MONEY)

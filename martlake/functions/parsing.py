@@ -32,14 +32,6 @@ def iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_LAYOUT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def iso_date_strict(c) -> Column:
-    """Like :func:`iso_date` but raises on a value that does not parse."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("date")).otherwise(
-        F.when(c.rlike(ISO_DATE_LAYOUT), F.to_date(c, "yyyy-MM-dd"))
-        .otherwise(F.raise_error(F.concat(F.lit("unparseable date: "), c))).cast("date"))
-
-
 def iso_timestamp(c) -> Column:
     """TIMESTAMP_NTZ from exact ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` text, else NULL."""
     c = _col(c)

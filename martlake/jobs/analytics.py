@@ -12,6 +12,7 @@ from martlake.operators.clickstream import page_moves, session_summary
 from martlake.operators.graph import page_rank
 from martlake.operators.quality import clean_purchases, clean_web_events
 from martlake.operators.sales import daily_sales
+from martlake.session import checkpoint_dir
 from martlake.sources import read_table
 
 
@@ -27,7 +28,7 @@ def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with at least 1% of all visits, with their visit counts."""
-    return approx.heavy_hitters(_clean_events(spark, data_dir), "page_url", share=0.01, capacity=1000)
+    return approx.heavy_hitters(_clean_events(spark, data_dir), "page_url", share=0.01)
 
 
 APPROX_TOP_PAGES_SQL = f"""
@@ -67,9 +68,15 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_daily_revenue(daily, horizon=28)
 
 
-def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each browsing customer's modelled probability of having purchased."""
-    features = ops.session_features(_clean_events(spark, data_dir))
-    buyers = clean_purchases(read_table(spark, data_dir, "purchases")).select("customer_id")
-    scored, _ = ops.purchase_propensity(features, buyers)
-    return features.join(scored.select("customer_id", "purchase_probability"), "customer_id")
+def session_purchase_propensity(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Each browsing customer's modelled chance to buy within the next weeks.
+
+    The model is learned from what customers did before the last ``weeks`` weeks and who
+    bought in them.
+    """
+    checkpoint_dir(spark)
+    cells = ops.browsing_cells(_clean_events(spark, data_dir)).checkpoint()
+    cut = F.date_sub(F.to_date(cells.select(F.max("_last")).scalar()), 7 * weeks)
+    buyers = clean_purchases(read_table(spark, data_dir, "purchases")).where(F.col("order_date") >= cut)
+    past = ops.session_features(cells.where(F.to_date("_first") < cut))
+    return ops.purchase_propensity(past, buyers, ops.session_features(cells))

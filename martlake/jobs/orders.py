@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlake.jobs.sqlparts import iso_date_sql
 from martlake.plans import order_feed as plan
 from martlake.session import scratch_path
-from martlake.sources import read_stream_table, read_table
+from martlake.sources import read_stream_table, read_table, store_report
 from martlake.streaming import orders as streams
 
 _AMOUNT = "(CASE WHEN isnan(amount) THEN NULL ELSE amount END)"
@@ -19,8 +19,9 @@ _USD = "CAST(round(CAST({a} AS DECIMAL(18,2)) * 0.012, 2) AS DECIMAL(18,2))"
 def batch_etl_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-before-load of the order file; returns the replaced clean table."""
     base = scratch_path(spark, "order-feed-etl")
-    stored, _ = plan.batch_etl(spark, read_table(spark, data_dir, "order_feed"), f"{base}/clean",
-                               f"{base}/quarantine")
+    stored, report = plan.batch_etl(spark, read_table(spark, data_dir, "order_feed"), f"{base}/clean",
+                                    f"{base}/quarantine")
+    store_report(spark, report, f"{base}/report")
     return stored
 
 
@@ -118,13 +119,10 @@ FROM (SELECT order_id, "timestamp", {_AMOUNT} AS a FROM order_events) WHERE a >
 def stream_dedup_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct order event once, however its copies arrive."""
     base = scratch_path(spark, "order-stream-dedup")
-    for _ in range(2):
-        q = (streams.dedup_stream(read_stream_table(spark, data_dir, "order_events"))
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
-             .start(f"{base}/events"))
-        streams.run_until_done(q)
-    return spark.read.parquet(f"{base}/events")
+    for _ in range(2):  # the second run finds nothing new
+        streams.run_until_done(streams.load_distinct_events(read_stream_table(spark, data_dir, "order_events"),
+                                                            f"{base}/events", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/events").drop("batch")
 
 
 STREAM_DEDUP_ORDER_EVENTS_SQL = 'SELECT DISTINCT order_id, amount, "timestamp" FROM order_events'

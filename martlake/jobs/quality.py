@@ -11,7 +11,7 @@ from martlake.operators import quality as ops
 from martlake.operators.sales import customer_activity_summary as activity
 from martlake.plans import shop
 from martlake.session import scratch_path
-from martlake.sources import SHOP_TABLES, read_table, read_tables
+from martlake.sources import SHOP_TABLES, read_table, read_tables, store_report
 
 
 def clean_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +182,9 @@ SELECT * FROM (VALUES
 
 def staging_load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged order lines: an order id and a customer, exact duplicate rows once."""
-    staged, _ = shop.staging_load(spark, data_dir, scratch_path(spark, "staging-purchases"),
-                                  poke_seconds=1, timeout_seconds=60)
+    base = scratch_path(spark, "staging-purchases")
+    staged, report = shop.staging_load(spark, data_dir, f"{base}/rows", poke_seconds=1, timeout_seconds=60)
+    store_report(spark, report, f"{base}/report")
     return staged
 
 

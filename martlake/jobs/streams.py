@@ -25,9 +25,8 @@ STREAM_DEVICE_COUNTS_SQL = f"SELECT device_type, count(*) AS events FROM ({CLEAN
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer sessions closed after 30 minutes of inactivity, from the clickstream stream."""
     base = scratch_path(spark, "click-stream-sessions")
-    agg = clicks.click_sessions(read_stream_table(spark, data_dir, "web_events"))
-    run_until_done(write_full_result(agg, f"{base}/sessions", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/sessions")
+    run_until_done(clicks.land_activity(read_stream_table(spark, data_dir, "web_events"), f"{base}/cells", f"{base}/checkpoint"))
+    return clicks.click_sessions(spark, f"{base}/cells")
 
 
 STREAM_CLICK_SESSIONS_SQL = f"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from martlake.functions import line_revenue
-from martlake.operators.clickstream import session_summary
+from martlake.operators.clickstream import SESSION_GAP, activity_cells
 
 QUINTILE_CUTS = (0.2, 0.4, 0.6, 0.8)
 
@@ -51,10 +51,12 @@ def rfm_segments(orders: DataFrame) -> DataFrame:
     """
     dated = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
     latest = dated.select(F.max("order_date")).scalar()
-    per_customer = (dated.withColumn("_rev", line_revenue())
-                    .groupBy("customer_id")
+    # An order exported again has several lines; it counts once.
+    per_order = (dated.withColumn("_rev", line_revenue()).groupBy("customer_id", "order_id")
+                 .agg(F.max("order_date").alias("order_date"), F.max("_rev").alias("_rev")))
+    per_customer = (per_order.groupBy("customer_id")
                     .agg(F.datediff(latest, F.max("order_date")).alias("recency_days"),
-                         F.count_distinct("order_id").alias("frequency"),
+                         F.count(F.lit(1)).alias("frequency"),
                          F.sum("_rev").cast("decimal(38,2)").alias("monetary")))
     qs = F.array(*[F.lit(q) for q in QUINTILE_CUTS])
     cuts = per_customer.agg(
@@ -81,8 +83,8 @@ def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
 def forecast_daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """Forecast ``revenue`` for the ``horizon`` days after the last day of ``daily`` (day, revenue).
 
-    A linear trend plus a day-of-week effect, fitted by least squares with Spark
-    ML; the history is one row per day, so the training table stays small.
+    A linear trend plus a day-of-week effect, fitted with Spark ML by a loss that gives
+    days with single very large orders little weight; the history is one row per day, so the training table stays small.
     """
     history = daily.where(F.col("day").isNotNull() & F.col("revenue").isNotNull()) \
         .select("day", F.col("revenue").cast(DoubleType()).alias("label"))
@@ -92,7 +94,7 @@ def forecast_daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     origin, last = span["a"], span["b"]
     encode = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
     assemble = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
-    model = Pipeline(stages=[encode, assemble, LinearRegression(regParam=0.0)]).fit(
+    model = Pipeline(stages=[encode, assemble, LinearRegression(regParam=0.0, loss="huber")]).fit(
         _calendar_features(history, origin))
     spark = daily.sparkSession
     future = spark.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
@@ -101,42 +103,41 @@ def forecast_daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
                             F.col("prediction").alias("forecast_revenue"))
 
 
-def session_features(events: DataFrame) -> DataFrame:
-    """Browsing features per customer from clean events and their sessions."""
-    sizes = session_summary(events)
-    per_session = sizes.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.avg("events").alias("events_per_session"),
-        F.avg((F.col("events") == 1).cast("double")).alias("bounce_share"))
-    pages = events.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("page_url").startswith("/cart")).alias("cart_views"),
-        F.count_if(F.col("page_url").startswith("/product")).alias("product_views"),
-        F.count_if(F.col("page_url").startswith("/search")).alias("searches"),
-        F.count_distinct(F.to_date("event_timestamp")).alias("active_days"))
-    return per_session.join(pages, "customer_id")
+def browsing_cells(events: DataFrame) -> DataFrame:
+    """Clean events summed per customer and half-hour slot, all that the browsing features need."""
+    return activity_cells(events, SESSION_GAP, *[
+        F.count_if(F.coalesce(F.col("page_url").startswith(f"/{page}"), F.lit(False))).alias(name)
+        for name, page in (("cart_views", "cart"), ("product_views", "product"), ("searches", "search"))])
+
+
+def session_features(cells: DataFrame) -> DataFrame:
+    """Browsing features per customer from ``browsing_cells``."""
+    counts = ("cart_views", "product_views", "searches")
+    sessions = cells.groupBy("customer_id", "session_seq").agg(
+        F.sum("_events").alias("events"), *[F.sum(c).alias(c) for c in counts], F.collect_set(F.to_date("_first")).alias("days"))
+    return sessions.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg("events").alias("events_per_session"),
+        F.avg((F.col("events") == 1).cast("double")).alias("bounce_share"), F.sum("events").alias("events"),
+        *[F.sum(c).alias(c) for c in counts], F.sum(F.size("days")).alias("active_days"))
 
 
 FEATURES = ["sessions", "events_per_session", "bounce_share", "events", "cart_views",
             "product_views", "searches", "active_days"]
 
 
-def purchase_propensity(features: DataFrame, buyers: DataFrame, train_fraction: float | None = None,
-                        seed: int = 7) -> tuple[DataFrame, object]:
-    """Score each customer's chance of buying from browsing features (logistic regression).
+def _logged(features: DataFrame, *keep: str) -> DataFrame:
+    return features.select("customer_id", *keep, *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES])
+
+
+def purchase_propensity(past: DataFrame, buyers: DataFrame, now: DataFrame) -> DataFrame:
+    """Each customer's chance to buy in the coming weeks, from browsing so far (logistic regression).
 
-    ``buyers`` holds the customer_id of customers with a purchase.  Returns the
-    scored customers and the fitted model; with ``train_fraction`` the model is
-    fitted on that share of customers only, so the rest can measure held-out accuracy.
+    Learns from ``past``, the features up to an earlier day, and ``buyers``, the customer_id
+    of everyone who bought after it; then scores the features ``now``.
     """
-    labelled = (features.join(buyers.select("customer_id").distinct().withColumn("label", F.lit(1.0)),
-                              "customer_id", "left")
-                .withColumn("label", F.coalesce("label", F.lit(0.0)))
-                .select("customer_id", "label", *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES]))
+    labelled = (past.join(buyers.select("customer_id").distinct().withColumn("label", F.lit(1.0)), "customer_id", "left")
+                .withColumn("label", F.coalesce("label", F.lit(0.0))))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = labelled if train_fraction is None else labelled.where(
-        F.abs(F.xxhash64("customer_id", F.lit(seed))) % 1000 < int(train_fraction * 1000))
-    model = Pipeline(stages=[assemble, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(labelled).select(
-        "customer_id", "label", F.element_at(vector_to_array("probability"), 2).alias("purchase_probability"))
-    return scored, model
+    model = Pipeline(stages=[assemble, LogisticRegression(maxIter=50, regParam=0.01)]).fit(_logged(labelled, "label"))
+    return model.transform(_logged(now)).select(
+        "customer_id", F.element_at(vector_to_array("probability"), 2).alias("purchase_probability"))

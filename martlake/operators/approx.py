@@ -3,14 +3,14 @@
 * distinct visitors: HyperLogLog sketches (exact while a sketch is still a
   small list of coupons, about 2% error beyond);
 * quantiles: ``percentile_approx`` (Greenwald-Khanna), rank error 1/accuracy;
-* heavy hitters: Misra-Gries summaries per partition, merged, then the few
-  candidates are counted exactly with a broadcast semi-join whose size is
-  bounded by the summary capacity.
+* heavy hitters: a frequent-items sketch names a few candidates, which are then
+  counted exactly with a broadcast semi-join of that bounded size.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,36 +34,17 @@ def approx_quantiles(df: DataFrame, col: str, quantiles=QUANTILES, accuracy: int
         .select(F.col("quantile").cast("double"), F.col(out).cast(out_type))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over a string column, one Arrow batch at a time."""
-    def summarise(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for key, n in pdf["item"].value_counts(dropna=True).items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > capacity:
-                cut = sorted(counts.values(), reverse=True)[capacity]
-                counts = {k: v - cut for k, v in counts.items() if v > cut}
-        if counts:
-            yield pd.DataFrame({"item": list(counts.keys()), "count": list(counts.values())})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, capacity: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
     """Every value of ``col`` with at least ``share`` of the non-NULL rows, with its count.
 
-    Each partition keeps at most ``capacity`` counters (Misra-Gries), which
-    under-count any value by at most rows/(capacity+1); a value above ``share``
-    therefore survives the merge into the top ``capacity`` candidates as long as
-    ``capacity`` exceeds 1/share.  Candidates are then counted exactly.
+    A frequent-items sketch of 100 / share counters misjudges a count by a few hundredths of
+    ``share`` at most, so every such value is among its first 2 / share.  These few
+    candidates are then counted exactly.
     """
-    if capacity * share <= 1:
-        raise ValueError("capacity must exceed 1/share")
     items = df.where(F.col(col).isNotNull()).select(F.col(col).alias("item"))
     total = items.select(F.count(F.lit(1))).scalar()
-    summaries = items.mapInPandas(_misra_gries(capacity), "item string, count long")
-    candidates = (summaries.groupBy("item").agg(F.sum("count").alias("_est"))
-                  .orderBy(F.col("_est").desc(), F.col("item")).limit(capacity).select("item"))
+    top = F.call_function("approx_top_k", F.col("item"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share)))
+    candidates = items.agg(top.alias("top")).select(F.explode("top.item").alias("item"))
     exact = (items.join(F.broadcast(candidates), "item", "left_semi")
              .groupBy("item").agg(F.count(F.lit(1)).alias("visits")))
     return (exact.where(F.col("visits") >= F.lit(share) * total)

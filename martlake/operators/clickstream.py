@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -47,19 +47,25 @@ def _over_gap(diff, seconds: int):
     return diff > F.expr(f"INTERVAL '{seconds}' SECOND")
 
 
-def activity_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+def activity_cells(events: DataFrame, gap: str | int = SESSION_GAP, *extra: Column) -> DataFrame:
     """One row per (customer_id, _slot) with first/last time, event count and session numbering.
 
+    ``extra`` are further aggregates of a cell's events, so that one scan serves them too.
+
     ``_prev_last``: last time of the customer's previous active cell; ``_starts``:
     1 when a session starts in this cell; ``session_seq``: the number, within the
     customer, of the session the cell belongs to.
     """
     g = gap_seconds(gap)
     slot = F.col("_slot") if "_slot" in events.columns else time_bucket("event_timestamp", g).alias("_slot")
-    cells = (events.select("customer_id", "event_timestamp", slot)
+    cells = ((events.withColumn("_slot", slot) if extra else events.select("customer_id", "event_timestamp", slot))
              .groupBy(*_CELL)
              .agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
-                  F.count(F.lit(1)).alias("_events")))
+                  F.count(F.lit(1)).alias("_events"), *extra))
+    return _with_sessions(cells, g)
+
+
+def _with_sessions(cells: DataFrame, g: int) -> DataFrame:
     by_customer = W.partitionBy("customer_id").orderBy("_slot")
     cells = cells.withColumn("_prev_last", F.lag("_last").over(by_customer))
     starts = (F.col("_prev_last").isNull()
@@ -71,7 +77,18 @@ def activity_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame
 
 def session_summary(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
     """One row per session: customer_id, session_seq, session_start, session_end, events."""
-    return (activity_cells(events, gap).groupBy("customer_id", "session_seq")
+    return _sessions(activity_cells(events, gap))
+
+
+def merged_sessions(cells: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """``session_summary`` from cell counts made piece by piece; a cell may come several times."""
+    merged = cells.groupBy(*_CELL).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                                       F.sum("_events").alias("_events"))
+    return _sessions(_with_sessions(merged, gap_seconds(gap)))
+
+
+def _sessions(cells: DataFrame) -> DataFrame:
+    return (cells.groupBy("customer_id", "session_seq")
             .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
                  F.sum("_events").alias("events")))
 
@@ -142,6 +159,42 @@ def daily_sessions(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame
                  F.count_if(F.col("events") == 1).cast("long").alias("bounces")))
 
 
+FUNNEL_PAGES = ("product", "cart", "checkout")
+
+
+def session_funnel(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
+    """Percent of sessions that see product, cart and checkout pages, per first day and device.
+
+    Each kind of page counts by itself.  A page's path ends at the first ``?``.
+    """
+    path = F.coalesce(F.substring_index("page_url", "?", 1), F.lit(""))
+    seen = {kind: path.startswith(f"/{kind}/") | (path == f"/{kind}" if kind != "product" else F.lit(False))
+            for kind in FUNNEL_PAGES}
+    cells = activity_cells(events, gap, F.min(F.struct("event_timestamp", "event_id", "device_type")).alias("_opening"),
+                           *[F.bool_or(hit).alias(kind) for kind, hit in seen.items()])
+    sessions = cells.groupBy("customer_id", "session_seq").agg(
+        F.min("_opening").alias("_opening"), *[F.bool_or(kind).alias(kind) for kind in FUNNEL_PAGES])
+    return (sessions.groupBy(F.to_date("_opening.event_timestamp").alias("day"), F.col("_opening.device_type").alias("device_type"))
+            .agg(F.count(F.lit(1)).alias("sessions"), *[
+                (F.count_if(kind) * F.lit(100.0) / F.count(F.lit(1))).alias(f"{kind}_percentage") for kind in FUNNEL_PAGES]))
+
+
+def around_the_clock(events: DataFrame, least_hours: int = 20) -> DataFrame:
+    """Accounts seen in at least ``least_hours`` different hours of one day, which people are not.
+
+    One row per such account: its events, active days, days around the clock and the
+    events of its busiest day.  Events are counted per hour first, so an account with very
+    many of them is no larger than another.
+    """
+    hours = (events.groupBy("customer_id", F.to_date("event_timestamp").alias("day"), F.hour("event_timestamp").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("events")))
+    days = hours.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("hours"), F.sum("events").alias("events"))
+    return (days.groupBy("customer_id").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_days"),
+        F.count_if(F.col("hours") >= least_hours).alias("days_around_the_clock"), F.max("events").alias("busiest_day_events"))
+        .where("days_around_the_clock > 0"))
+
+
 def top_pages(events: DataFrame, k: int = 5) -> DataFrame:
     """The k most visited non-NULL pages; ties to the page first in byte order."""
     return (events.where(F.col("page_url").isNotNull()).groupBy("page_url")

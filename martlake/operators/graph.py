@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from martlake.session import checkpoint_dir
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
               max_iterations: int = 400, block: int = 10) -> DataFrame:
     """Stationary rank of every node in ``edges`` (src, dst, weight); ranks sum to 1.
 
     Stops when no node's value changes by more than ``tolerance`` (relative)
-    over a block of iterations, or after ``max_iterations``.
+    over a block of iterations.  Every step shrinks what is left by ``damping``, so after ten
+    the remaining error is a quarter of that.  Raises if ``max_iterations`` do not suffice.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -53,5 +54,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                  .select(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).first()[0])
         if moved is not None and moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"page ranks still moved by more than {tolerance} after {max_iterations} iterations")
     total = x.select(F.sum("x")).scalar()
     return x.select("page", (F.col("x") / total).alias("rank"))

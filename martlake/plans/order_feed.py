@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions import INR_TO_USD, MONEY, iso_date, nan_to_null, to_usd
 from martlake.operators.quality import keep_first
-from martlake.sources import parquet_sink
+from martlake.sources import create_table_as, parquet_sink, table_replace
 
 CLEAN_COLUMNS = ["order_id", "order_date", "amount", "amount_usd"]
 
@@ -95,11 +95,8 @@ def batch_elt(spark: SparkSession, raw: DataFrame, raw_table: str, clean_table:
     ``raw_table`` and ``clean_table`` are catalog table names; the clean table is
     dropped and recreated from the stored raw table on every run.
     """
-    raw.write.mode("overwrite").format("parquet").saveAsTable(raw_table)
-    spark.sql(f"DROP TABLE IF EXISTS {clean_table}")
-    query = ELT_TRANSFORM_SQL.format(rate=rate, raw_table=raw_table)
-    spark.sql(f"CREATE TABLE {clean_table} USING parquet AS {query}")
-    return spark.table(clean_table)
+    table_replace(raw, raw_table)
+    return create_table_as(spark, clean_table, ELT_TRANSFORM_SQL.format(rate=rate, raw_table=raw_table))
 
 
 def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions import date_key, line_revenue, month_key
 from martlake.operators import clickstream, quality
-from martlake.sources import REQUIRED_COLUMNS, data_file_bytes, parquet_sink, partitioned_write
+from martlake.sources import REQUIRED_COLUMNS, csv_scan, csv_sink, data_file_bytes, parquet_sink, partitioned_write, table_append
 from martlake.sources.tables import SHOP_TABLES, read_table, read_tables, schema_of, table_path
 
 CLEANERS = {
@@ -50,8 +50,13 @@ def ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = read_tables(spark, data_dir, SHOP_TABLES)
     tables["shoppers"] = read_validated(spark, data_dir, "shoppers")
+    return validation_counts(tables)
+
+
+def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row: rows of each shop table, accounts that share an email and invalid order lines."""
     shoppers, purchases = tables["shoppers"], tables["purchases"]
-    return spark.range(1).select(
+    return shoppers.sparkSession.range(1).select(
         _count(shoppers).alias("shoppers_read"),
         _count(purchases).alias("purchases_read"),
         _count(tables["products"]).alias("products_read"),
@@ -165,8 +170,6 @@ def export_purchases_by_month(spark: SparkSession, purchases: DataFrame, path: s
     return spark.read.schema(schema).parquet(path)
 
 
-# CSV text of event times: full microseconds (the writer's default keeps milliseconds)
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SESSIONIZED_SCHEMA = ("event_id BIGINT, customer_id BIGINT, event_timestamp TIMESTAMP_NTZ, page_url STRING, "
                       "device_type STRING, time_diff INTERVAL DAY TO SECOND, new_session BOOLEAN, "
                       "session_id BIGINT")
@@ -177,8 +180,8 @@ def clickstream_export(spark: SparkSession, events: DataFrame, out_dir: str) ->
 
     The sessionized rows are written once as Parquet (which also cuts the
     lineage), and the CSV copy is written from that stored copy.  Returns the
-    stored rows and a report of session count, bounce rate and device shares
-    (as frames, computed from the stored copy).
+    stored rows and a report: the two paths and ``figures``, the stored session count,
+    bounce rate and device shares as rows (metric, item, value).
     """
     quality.require_columns(events, REQUIRED_COLUMNS["web_events"], "web_events")
     clean = quality.clean_web_events(events)
@@ -187,25 +190,65 @@ def clickstream_export(spark: SparkSession, events: DataFrame, out_dir: str) ->
     parquet_path, csv_path = f"{base}/parquet", f"{base}/csv"
     parquet_sink(sessionized, parquet_path)
     stored = spark.read.schema(SESSIONIZED_SCHEMA).parquet(parquet_path)
-    (stored.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(csv_path))
-    sizes = stored.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
-    report = {
-        "sessions": sizes.agg(F.count(F.lit(1)).alias("total_sessions")),
-        "bounce_rate": sizes.agg(
-            F.coalesce(F.round(F.try_divide(F.count_if(F.col("events") == 1).cast("decimal(20,0)") * 100,
-                                            F.count(F.lit(1)).cast("decimal(20,0)")), 2).cast("double"),
-                       F.lit(0.0)).alias("bounce_rate")),
-        "device_share": clickstream.device_share(stored),
-        "csv_path": csv_path,
-        "parquet_path": parquet_path,
-    }
-    return stored, report
+    csv_sink(stored, csv_path)
+    parquet_sink(traffic_figures(stored), f"{base}/figures")
+    return stored, {"figures": spark.read.parquet(f"{base}/figures"), "csv_path": csv_path, "parquet_path": parquet_path}
+
+
+def _figures(metric: str, df: DataFrame, value: str, item: str | None = None) -> DataFrame:
+    return df.select(F.lit(metric).alias("metric"), (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+                     F.col(value).cast("double").alias("value"))
+
+
+def traffic_figures(events: DataFrame) -> DataFrame:
+    """Session count, bounce rate and device shares of clean events, as rows (metric, item, value)."""
+    bounces = clickstream.bounce_rate(events)
+    return (_figures("total_sessions", bounces, "total_sessions").unionByName(_figures("bounce_rate", bounces, "bounce_rate"))
+            .unionByName(_figures("traffic_percentage", clickstream.device_share(events), "traffic_percentage", "device_type")))
+
+
+def csv_batch_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """The whole batch run from raw CSV files; returns its figures as rows (metric, item, value).
+
+    All four tables are opened and their columns checked before anything is written.  The
+    parsed rows, the cleaned tables, the sessionized clickstream (CSV and Parquet) and the
+    figures are stored under ``out_dir``.
+    """
+    base = out_dir.rstrip("/")
+    parsed = {name: csv_scan(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema_of(name)) for name in SHOP_TABLES}
+    check_required_columns(parsed)
+    tables = {}
+    for name, rows in parsed.items():
+        parquet_sink(rows, f"{base}/raw/{name}")
+        tables[name] = spark.read.parquet(f"{base}/raw/{name}")
+    checks, kept = validation_counts(tables), clean_tables(spark, tables, f"{base}/clean")
+    _, report = clickstream_export(spark, tables["web_events"], f"{base}/sessions")
+    pages = clickstream.top_pages(spark.read.parquet(f"{base}/clean/web_events"))
+    parquet_sink(_figures("duplicate_customers", checks, "duplicate_email_rows")
+                 .unionByName(_figures("invalid_orders", checks, "invalid_order_rows"))
+                 .unionByName(_figures("kept_rows", kept, "rows_out", "table_name"))
+                 .unionByName(_figures("page_visits", pages, "visits", "page_url"))
+                 .unionByName(report["figures"]), f"{base}/figures")
+    return spark.read.parquet(f"{base}/figures")
+
+
+def append_new_events(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Clean a batch of raw events and append those that the catalog table lacks, each once.
+
+    The table is created with fixed types if absent.  Copies of an event carry the same
+    time, so only stored events of the batch's time span are compared.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (event_id BIGINT, customer_id BIGINT, event_timestamp TIMESTAMP_NTZ, "
+              "page_url STRING, device_type STRING) USING parquet")
+    clean = quality.clean_web_events(batch).dropDuplicates(["event_id"])
+    first, last = clean.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+    if first is not None:
+        stored = spark.table(table).where(F.col("event_timestamp").between(F.lit(first), F.lit(last))).select("event_id")
+        table_append(clean.join(stored, "event_id", "left_anti"), table)
 
 
 def read_sessionized_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("escape", '"').schema(SESSIONIZED_SCHEMA)
-            .option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path))
+    return csv_scan(spark, path, SESSIONIZED_SCHEMA, null_tokens=())
 
 
 def format_footprint(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:

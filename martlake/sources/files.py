@@ -1,7 +1,8 @@
 """File and table sources and sinks.
 
-CSV is read the way spreadsheet-style exports are written: a header line,
-doubled quotes inside quoted fields, and common missing-value tokens.
+CSV files have a header line and doubled quotes inside quoted fields.  What ``csv_sink``
+writes, ``csv_scan`` reads back unchanged: a missing value is an empty field, an empty text
+a pair of quotes, and outer spaces and line breaks stay.
 Writers replace their target (``mode="overwrite"``) unless they append.
 """
 
@@ -9,37 +10,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Texts read as missing values in CSV input (the common spreadsheet tokens)
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "#N/A", "None")
+# Texts that spreadsheet and data-frame exports write for a missing value
+CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+CSV_LAYOUT = {"header": True, "escape": '"', "lineSep": "\n"}
+# An empty field is read as this text, which no file holds, so that it differs from "".
+NO_VALUE = "\ufdd0"
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, multiline: bool = False,
-             null_tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """Read CSV with a header. Without a schema, types are inferred (one extra pass).
+def csv_scan(spark: SparkSession, path: str, schema=None, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
+    """Read CSV with a header; empty fields and texts equal to a null token are NULL.
 
-    Only the first null token can be handled by Spark's reader; the rest are
-    mapped to NULL on string columns after the read.
+    Fields are read as text and converted after the tokens are gone, so an ``NA`` in a
+    number column leaves the others numbers.  With a schema, columns are matched by name and
+    absent ones are left out, for the caller to check.  Without one, a column whose values
+    all are numbers becomes BIGINT or DOUBLE.  Quoted line breaks are kept, so a file is read
+    by one task: large exports should be many files.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline).option("nullValue", null_tokens[0] if null_tokens else ""))
+    raw = (spark.read.options(**CSV_LAYOUT, multiLine=True, nullValue=NO_VALUE, emptyValue="").csv(path))
+    texts = raw.select(*[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) if null_tokens else F.col(f"`{c}`")
+                         for c in raw.columns])
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        types = _number_types(texts)
     else:
-        reader = reader.option("enforceSchema", False).schema(schema)
-    df = reader.csv(path)
-    extra = [t for t in null_tokens[1:]]
-    if extra:
-        df = df.select(*[
-            F.when(F.col(f.name).isin(*extra), None).otherwise(F.col(f.name)).alias(f.name)
-            if f.dataType.simpleString() == "string" else F.col(f.name)
-            for f in df.schema.fields])
-    return df
+        declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        types = {f.name: f.dataType for f in declared.fields if f.name in texts.columns}
+    return texts.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in types.items()])
+
+
+def _number_types(texts: DataFrame) -> dict[str, str]:
+    """The narrowest of BIGINT, DOUBLE and STRING that holds every value of each column."""
+    fits = texts.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(kind).isNull()).alias(f"{i} {kind}")
+                       for i, c in enumerate(texts.columns) for kind in ("bigint", "double")]).first()
+    return {c: next((kind for kind in ("bigint", "double") if fits[f"{i} {kind}"] == 0), "string")
+            for i, c in enumerate(texts.columns)}
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header; quotes inside fields are doubled."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write CSV that ``csv_scan`` reads back without loss; times keep their microseconds."""
+    (df.write.mode(mode).options(**CSV_LAYOUT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                 timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
@@ -50,13 +62,6 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     writer.parquet(path)
 
 
-def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def partitioned_write(df: DataFrame, path: str, by, mode: str = "overwrite") -> None:
     """Write Parquet partitioned by ``by``, one set of files per partition value.
 
@@ -78,10 +83,6 @@ def table_replace(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def create_table_as(spark: SparkSession, name: str, query: str, location: str | None = None) -> DataFrame:
     """Drop the table if present, then store the result of a SQL query as the table."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -98,6 +99,12 @@ def table_append(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+def store_report(spark: SparkSession, figures: dict, path: str) -> DataFrame:
+    """Store a job's figures as a table of one row beside its output."""
+    parquet_sink(spark.range(1).select(*[F.lit(value).alias(name) for name, value in figures.items()]), path)
+    return spark.read.parquet(path)
+
+
 def data_file_bytes(spark: SparkSession, path: str) -> DataFrame:
     """Total bytes of the data files under a written folder, as one row (bytes, files).
 

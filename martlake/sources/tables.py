@@ -20,6 +20,8 @@ RAW_SCHEMAS = {
                   "device_type STRING",
     "order_feed": "seq BIGINT, order_id BIGINT, order_date STRING, amount DOUBLE",
     "order_events": "order_id BIGINT, amount DOUBLE, timestamp TIMESTAMP_NTZ",
+    "web_arrivals": "event_id BIGINT, arrived_at TIMESTAMP_NTZ",
+    "order_arrivals": "order_id BIGINT, event_time TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ",
     "titles": "show_id BIGINT, type STRING, title STRING, director STRING, cast STRING, "
               "date_added STRING, release_year INT, rating STRING, duration STRING, "
               "listed_in STRING, description STRING",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from martlake.operators.clickstream import SESSION_GAP, gap_seconds
+from martlake.operators.clickstream import SESSION_GAP, activity_cells, merged_sessions
 from martlake.operators.quality import clean_web_events
 
 
@@ -14,23 +15,24 @@ def device_counts(events: DataFrame) -> DataFrame:
     return clean_web_events(events).groupBy("device_type").agg(F.count(F.lit(1)).alias("events"))
 
 
-def click_sessions(events: DataFrame, gap: str = SESSION_GAP, watermark: str | None = None) -> DataFrame:
-    """Sessions per customer from a click stream: start, end (last event) and events.
+def land_activity(events: DataFrame, path: str, checkpoint: str, gap: str = SESSION_GAP,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Store the clicks of each micro-batch summed per customer and slot; keeps no state.
 
-    A session window closes after ``gap`` of inactivity (exactly ``gap`` keeps it
-    open).  Without a watermark the query runs in complete mode and is exact for
-    any arrival order; with one, sessions are final once the watermark passes and
-    events later than that are dropped, keeping state bounded.
+    Events are spread by customer and slot, so a very active account is no hot spot.  Each
+    batch has a folder of its own, which a repeated batch replaces.
     """
-    clean = clean_web_events(events)
-    time_col = "event_timestamp"
-    if watermark is not None:
-        time_col = "_wm"
-        clean = (clean.withColumn(time_col, F.col("event_timestamp").cast("timestamp"))
-                 .withWatermark(time_col, watermark))
-    g = gap_seconds(gap)
-    sessions = clean.groupBy("customer_id", F.session_window(time_col, f"{g} seconds").alias("w"))
-    return sessions.agg(F.count(F.lit(1)).alias("events"),
-                        F.min("event_timestamp").alias("session_start"),
-                        F.max("event_timestamp").alias("session_end")).select(
-        "customer_id", "session_start", "session_end", "events")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        cells = activity_cells(clean_web_events(batch), gap).select("customer_id", "_slot", "_first", "_last", "_events")
+        cells.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return (events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def click_sessions(spark: SparkSession, path: str, gap: str = SESSION_GAP) -> DataFrame:
+    """Sessions per customer from what ``land_activity`` stored: start, end (last event) and events.
+
+    Exact for any order of arrival: a late event may join two sessions.
+    """
+    return merged_sessions(spark.read.parquet(path), gap).select("customer_id", "session_start", "session_end", "events")

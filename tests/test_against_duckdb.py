@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_over
 
-MODULES = ["catalog", "sales", "clickstream", "quality", "orders", "streams"]
+MODULES = ["catalog", "sales", "clickstream", "quality", "orders", "streams", "insights", "analytics"]
 
 
 def _cases():

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martlake.operators import analytics
 from martlake.operators.quality import clean_purchases, clean_web_events
-from martlake.sources import RAW_SCHEMAS
+from martlake.functions import line_revenue
+from martlake.sources import RAW_SCHEMAS, read_table
 
 
 def test_forecast_beats_the_mean_on_held_out_weeks(spark):
@@ -47,13 +48,13 @@ def test_propensity_ranks_held_out_buyers_higher(spark):
             page = rnd.choice(["/cart", "/product/1", "/product/2"] if buys else ["/", "/help", "/product/3"])
             rows.append((eid, cust, t.strftime("%Y-%m-%d %H:%M:%S"), page, "mobile"))
     events = spark.createDataFrame(rows, RAW_SCHEMAS["web_events"])
-    features = analytics.session_features(clean_web_events(events))
-    scored, _ = analytics.purchase_propensity(features, spark.createDataFrame(buyers, "customer_id long"),
-                                              train_fraction=0.6)
-    train_part = F.abs(F.xxhash64("customer_id", F.lit(7))) % 1000 < 600
-    held = scored.where(~train_part).collect()
-    pos = [r.purchase_probability for r in held if r.label == 1.0]
-    neg = [r.purchase_probability for r in held if r.label == 0.0]
+    features = analytics.session_features(analytics.browsing_cells(clean_web_events(events)))
+    known = F.abs(F.xxhash64("customer_id")) % 1000 < 600
+    scored = analytics.purchase_propensity(features.where(known), spark.createDataFrame(buyers, "customer_id long"),
+                                           features.where(~known))
+    bought, held = {c for c, in buyers}, scored.collect()
+    pos = [r.purchase_probability for r in held if r.customer_id in bought]
+    neg = [r.purchase_probability for r in held if r.customer_id not in bought]
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.8
@@ -75,3 +76,20 @@ def test_rfm_scores_follow_cut_points(spark):
     assert all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in seg)
     assert {r.segment for r in seg} <= {name for name, _ in analytics.SEGMENT_RULES} | {"needs_attention"}
     assert not math.isnan(float(seg[0].monetary))
+
+
+def test_forecast_beats_the_mean_on_shop_revenue(spark, data_root):
+    orders = clean_purchases(read_table(spark, f"{data_root}/sf0.1", "purchases")).where("order_date IS NOT NULL")
+    daily = orders.groupBy(F.col("order_date").alias("day")).agg(F.sum(line_revenue()).alias("revenue")).toPandas().sort_values("day")
+    past, held = daily[:-28], daily[-28:]
+    rows = spark.createDataFrame([(d, float(v)) for d, v in zip(past.day, past.revenue)], "day date, revenue double")
+    forecast = {r.forecast_date: r.forecast_revenue for r in analytics.forecast_daily_revenue(rows, horizon=28).collect()}
+    mean = float(past.revenue.astype(float).mean())
+    errors = [(abs(forecast[d] - float(v)), abs(mean - float(v))) for d, v in zip(held.day, held.revenue)]
+    assert sum(e for e, _ in errors) < sum(e for _, e in errors)
+
+
+def test_an_order_exported_twice_counts_once(spark):
+    rows = [(1, 1, 1, 2, Decimal("10.00"), "2024-06-01", s) for s in ("PENDING", "PAID")]
+    got = analytics.rfm_segments(clean_purchases(spark.createDataFrame(rows, RAW_SCHEMAS["purchases"]))).first()
+    assert (got.frequency, got.monetary) == (1, Decimal("20.00"))

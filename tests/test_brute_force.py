@@ -122,7 +122,7 @@ def test_heavy_hitters_are_exact_above_threshold(spark):
     items += [f"/tail{rnd.randint(0, 3000)}" for _ in range(6000)] + [None] * 50
     rnd.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "page_url string").repartition(6)
-    got = {r.page_url: r.visits_estimate for r in approx.heavy_hitters(df, "page_url", 0.01, 200).collect()}
+    got = {r.page_url: r.visits_estimate for r in approx.heavy_hitters(df, "page_url", 0.01).collect()}
     present = [x for x in items if x is not None]
     counts = {}
     for x in present:

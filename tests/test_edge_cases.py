@@ -63,7 +63,7 @@ def test_csv_reading_keeps_quotes_and_newlines(spark, tmp_dir):
     path = os.path.join(tmp_dir, "c.csv")
     with open(path, "w") as f:
         f.write('customer_id,customer_name,city\n1,"O""Neil","Line one\nline two"\n2,NA,x\n')
-    df = csv_scan(spark, path, schema="customer_id long, customer_name string, city string", multiline=True)
+    df = csv_scan(spark, path, schema="customer_id long, customer_name string, city string")
     rows = {r.customer_id: r for r in df.collect()}
     assert rows[1].customer_name == 'O"Neil' and rows[1].city == "Line one\nline two"
     assert rows[2].customer_name is None

@@ -13,7 +13,7 @@ from martlake.functions.parsing import iso_date
 from martlake.jobs import orders, quality
 from martlake.operators.quality import MissingColumnsError
 from martlake.plans import shop
-from martlake.sources import partitioned_write
+from martlake.sources import csv_scan, csv_sink, partitioned_write
 
 
 @pytest.fixture()
@@ -64,3 +64,19 @@ def test_percent_rounds_once(spark):
 
 def test_date_followed_by_a_line_break_is_no_date(spark):
     assert spark.range(1).select(iso_date(F.lit("2024-01-01\n"))).first()[0] is None
+
+
+def test_csv_round_trip_loses_nothing(spark, tmp_dir):
+    # Made-up texts with all that a CSV file can trip over.
+    texts = [" outer ", "", None, "a\nb", "a\r\nb", 'say "x", y', "\\", "NA", "\t", "é", "'", '"', "#", "\\N"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n long, t string")
+    csv_sink(df, f"{tmp_dir}/c")
+    assert {r.n: r.t for r in csv_scan(spark, f"{tmp_dir}/c", "n long, t string", null_tokens=()).collect()} == dict(enumerate(texts))
+    nulled = {r.n: r.t for r in csv_scan(spark, f"{tmp_dir}/c").collect()}
+    assert nulled[7] is None and nulled[1] is None and nulled[0] == " outer "
+
+
+def test_missing_marks_leave_number_columns_numbers(spark, tmp_dir):
+    with open(f"{tmp_dir}/n.csv", "w") as f:
+        f.write("a,b,c\n1,1.5,x\nNA,n/a,2\n")
+    assert csv_scan(spark, f"{tmp_dir}/n.csv").dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
