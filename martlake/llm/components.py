@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from martlake.session import checkpoint_dir
 
 
+# Links to a partition; a small graph in many partitions would leave mostly empty files.
+PARTITION_LINKS = 200_000
+
+
+def _stored(links: DataFrame, most: int) -> DataFrame:
+    """``links``, at most ``most`` rows, checkpointed in partitions of a useful size."""
+    return links.coalesce(most // PARTITION_LINKS + 1).checkpoint()
+
+
 def _hooked(pairs: DataFrame) -> DataFrame:
     """Link each ``b`` of a node ``a`` to the least of all ``b`` and ``a`` itself."""
     least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -25,14 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     links = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    seen = None
+    seen, most = None, links.count()
+    links = links.coalesce(most // PARTITION_LINKS + 1)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _hooked(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smaller = _hooked(larger.where("a != b").distinct())
-        links = (smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
-                                                  F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
-                 .select("l.*").where("a != b").distinct().checkpoint())
+        links = _stored(smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                                         F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+                        .select("l.*").where("a != b").distinct(), most)
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             break
