@@ -2,7 +2,8 @@
 
 A keyed Feistel network permutes the values of each format among themselves.  The same
 value gets the same pseudonym in every document, so records stay linked, and whoever holds
-the key can restore it.  Separators, country codes and check digits stay valid.
+the key can restore it.  Separators, country codes and check digits stay valid.  Long
+numbers are personal only with a valid check digit; others stay as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Digits in groups; a card may stand anywhere between other numbers, so the whole row of groups is taken.
+NUMBER = rf"(?<!\d)\d(?:\d|[ -](?!{DATE}|{ADDRESS})\d){{12,}}+"
+LEAST_DIGITS, MOST_DIGITS = 13, 19
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBER))
 
 # Dates are permuted among the 270 * 270 days from this one on; others stay as they are.
@@ -64,20 +67,30 @@ def _in_format(value: Column, digits: Column) -> Column:
 
 
 def _number(value: Column, key: str, restore: bool) -> Column:
-    """Long numbers: the body is permuted and the last digit keeps its distance to the check digit.
+    """A row of digit groups in which every run of groups with a valid check digit is replaced.
 
-    So a number with a valid check digit gets a pseudonym with a valid one.
+    The body of such a number is permuted and gets a new check digit.  The runs depend on the
+    layout only and stay valid, so undoing them in reverse order restores the value.
     """
     def check_digit(body: Column) -> Column:
         return F.element_at(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function(
-            "luhn_check", F.concat(body, d.cast("string")))), 1)
+            "luhn_check", F.concat(body, d.cast("string")))), 1).cast("string")
 
-    def replaced(digits: Column) -> Column:
-        body, last = F.substring(digits, F.lit(1), F.char_length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
-        return F.element_at(F.transform(F.array(_digits(body, key, "number", restore)), lambda new: F.concat(
-            new, F.pmod(last - check_digit(body) + check_digit(new), F.lit(10)).cast("string"))), 1)
+    def replaced(digits: Column, run: Column) -> Column:
+        end = run["start"] + run["length"]
+        body = F.substring(digits, run["start"] + 1, run["length"] - 1)
+        new = F.element_at(F.transform(F.array(_digits(body, key, "number", restore)), lambda b: F.concat(b, check_digit(b))), 1)
+        valid = F.call_function("luhn_check", F.substring(digits, run["start"] + 1, run["length"]))
+        return F.when(valid, F.concat(F.substring(digits, F.lit(1), run["start"]), new,
+                                      F.substring(digits, end + 1, F.char_length(digits)))).otherwise(digits)
 
-    return F.element_at(F.transform(F.array(F.regexp_replace(value, r"\D", "")), lambda d: _in_format(value, replaced(d))), 1)
+    edges = F.aggregate(F.split(value, "[ -]"), F.array(F.lit(0)),
+                        lambda acc, group: F.array_append(acc, F.element_at(acc, -1) + F.char_length(group)))
+    runs = F.element_at(F.transform(F.array(edges), lambda e: F.flatten(F.transform(e, lambda start: F.transform(
+        F.filter(e, lambda end: (end - start).between(LEAST_DIGITS, MOST_DIGITS)),
+        lambda end: F.struct(start.alias("start"), (end - start).alias("length")))))), 1)
+    digits = F.aggregate(F.reverse(runs) if restore else runs, F.regexp_replace(value, r"\D", ""), replaced)
+    return F.element_at(F.transform(F.array(digits), lambda d: _in_format(value, d)), 1)
 
 
 def _address(value: Column, key: str, restore: bool) -> Column:
@@ -113,14 +126,15 @@ def pseudonym(value: Column, key: str, restore: bool = False) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", restore: bool = False, count: str | None = None) -> DataFrame:
     """``docs`` with every personal value of the texts replaced; all else stays.
 
-    With ``count`` a column of that name tells how many values a text held.  A NULL text
+    With ``count`` a column of that name tells how many values were replaced.  A NULL text
     stays NULL.  Mail addresses cannot be restored.
     """
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"),
                          F.regexp_extract_all(text_col, F.lit(PERSONAL), F.lit(0)).alias("values"))
+    packed = packed.withColumn("new", F.transform("values", lambda v: pseudonym(v, key, restore)))
     between = F.split("text", PERSONAL)
-    joined = F.array_join(F.zip_with(between, F.transform("values", lambda v: pseudonym(v, key, restore)),
-                                     lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
+    joined = F.array_join(F.zip_with(between, "new", lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
     new = F.when(F.size("values") > 0, joined).otherwise(F.col("text")).alias(text_col)
-    extra = [F.greatest(F.size("values"), F.lit(0)).alias(count)] if count else []
+    replaced = F.size(F.filter(F.arrays_zip("values", "new"), lambda v: v["values"] != v["new"]))
+    extra = [F.greatest(replaced, F.lit(0)).alias(count)] if count else []
     return packed.select(*[new if c == text_col else F.col(f"row.`{c}`") for c in docs.columns], *extra)

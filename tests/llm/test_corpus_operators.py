@@ -96,7 +96,7 @@ def test_leaks_are_found_and_clean_texts_left(spark):
 
 def test_pseudonyms_keep_format_and_can_be_restored(spark):
     # Invented numbers in the formats of cards, phones, addresses and dates.
-    values = ["4111 1111 1111 1111", "+1 (569) 555-0100", "192.0.2.77", "2024-02-29", "1234567890123456"]
+    values = ["4111 1111 1111 1111", "+1 (569) 555-0100", "192.0.2.77", "2024-02-29", "1234567890123452"]
     docs = spark.createDataFrame([(0, " and ".join(values)), (1, values[0]), (2, None)], "doc_id long, text string")
     hidden = pseudonyms.pseudonymize(docs, "key")
     new = {r.doc_id: r.text for r in hidden.collect()}
@@ -104,6 +104,20 @@ def test_pseudonyms_keep_format_and_can_be_restored(spark):
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymize(hidden, "key", restore=True).collect()}[0] == " and ".join(values)
 
 
+def test_only_long_numbers_with_a_valid_check_digit_are_replaced(spark):
+    # Invented: ordinary long numbers, and a card number beside other numbers.
+    plain = ["order 1234567890123456 shipped", "1234 5678 9012 3456", "token a36974748794293dd"]
+    beside = ["4111111111111111 27.65.93.188", "4111 1111 1111 1111 123", "2024 4111 1111 1111 1111", "4111111111111111 2024-02-29"]
+    docs = spark.createDataFrame(list(enumerate(plain + beside)), "doc_id long, text string")
+    hidden = pseudonyms.pseudonymize(docs, "key", count="n")
+    got = {r.doc_id: (r.text, r.n) for r in hidden.collect()}
+    assert [got[i] for i in range(len(plain))] == [(t, 0) for t in plain]
+    for i, text in enumerate(beside, len(plain)):
+        assert not re.search("4111 ?1111 ?1111 ?1111|27.65.93.188|2024-02-29", got[i][0]) and got[i][1] == 1 + (i in (3, 6)), text
+    back = pseudonyms.pseudonymize(hidden.drop("n"), "key", restore=True)
+    assert {r.doc_id: r.text for r in back.collect()} == dict(enumerate(plain + beside))
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
