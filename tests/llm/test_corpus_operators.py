@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -76,14 +77,37 @@ def test_every_line_of_a_large_group_of_near_copies_goes(spark):
     texts = [changed(i) for i in range(300)] + others
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("text != ''").collect()}
-    prints = {r.id: r.print & (1 << 64) - 1 for r in line_dedup._fingerprint(line_dedup._lines(docs, "doc_id", "text")).collect()}
-    group = {i: i for i in range(300)}
-    for _ in range(4):  # every two copies are similar in wording, so close fingerprints decide
-        for a in group:
-            for b in group:
-                if (prints[a] ^ prints[b]).bit_count() <= line_dedup.RADIUS:
-                    group[a] = group[b] = min(group[a], group[b])
-    assert left == set(group.values()) | set(range(300, 340))
+    assert left == {0} | set(range(300, 340))  # any two copies differ in four words at most
+
+
+def test_similar_lines_are_those_of_few_edited_words(spark):
+    # Made up: lines of 5 to 40 words from a small vocabulary, and copies with words replaced, added and dropped.
+    rng, texts = random.Random(5), []
+    for length in [5, 6, 8, 10, 14, 20, 30, 40] * 12:
+        line = [f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(length)]
+        texts.append(" ".join(line))
+        for _ in range(rng.randint(1, max(1, length // 4))):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randint(0, 1)] = [f"w{rng.randrange(300)}"] * rng.randint(0, 1)
+        texts.append(" ".join(line))
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    split, least = [t.split(" ") for t in texts], list(range(len(texts)))
+    linked = [(i, j) for i, a in enumerate(split) for j, b in enumerate(split[:i])
+              if abs(len(a) - len(b)) <= 8 and edits(a, b) <= 0.2 * max(len(a), len(b))]
+    for _ in texts:
+        for i, j in linked:
+            least[i] = least[j] = min(least[i], least[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("text != ''").collect()}
+    assert len(linked) > 40 and left == set(least)
 
 
 def test_leaks_are_found_and_clean_texts_left(spark):
