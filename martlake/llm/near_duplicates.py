@@ -8,9 +8,11 @@ Inside a cluster every pair is compared exactly on its full shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
@@ -76,8 +78,40 @@ def pairs_in_lists(twos: DataFrame, longer: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).distinct()
 
 
+def unconnected(long: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of those long lists (v, id, ...) that ``links`` do not connect to one group.
+
+    Adds ``group``, the group of each member, and ``inside``, whether that is the list's largest.
+    """
+    groups = connected_components(links)
+    placed = (long.join(groups, F.col("id") == F.col("node"), "left")
+              .select(*long.columns, F.coalesce("component", "id").alias("group")).checkpoint())
+    largest = (placed.groupBy("v", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("v")
+               .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    return placed.join(largest, "v").select(*placed.columns, (F.col("group") == F.col("most.group")).alias("inside")).checkpoint()
+
+
+def pairs_left_apart(placed: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b) of members that ``unconnected`` has put in different groups of a list.
+
+    The hubs of a list connect nearly all of a large group of copies.  Members outside the
+    list's largest group are compared with every member of another group, so no link is
+    missed and pairs inside the large group are never made.  ``close`` tells from the column
+    ``about`` of two members whether they can be linked.
+    """
+    one, other = placed.where("NOT inside").alias("one"), placed.alias("other")
+    return (one.join(other, (F.col("one.v") == F.col("other.v")) & (F.col("one.group") != F.col("other.group"))
+                     & (F.col("other.inside") | (F.col("one.id") < F.col("other.id")))
+                     & close(F.col("one.about"), F.col("other.about")))
+            .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+            .distinct().checkpoint())
+
+
 def _proposed(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes whose sketches overlap enough to be near duplicates."""
+    """Pairs (a, b) of classes whose sketches overlap enough to be near duplicates.
+
+    They connect all classes that any chain of such pairs connects.
+    """
     values = classes.select("id", F.explode("sketch").alias("v"))
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     # A value that only one class holds proposes nothing, but it takes a place among the rarest.
@@ -85,18 +119,41 @@ def _proposed(classes: DataFrame) -> DataFrame:
               .join(classes.select("id", F.size("sketch").alias("held")), "id")
               .select("id", F.explode(F.slice("shared", 1, F.greatest(F.lit(4), F.size("shared") + LISTED - F.col("held"))))
                       .alias("s")).select("id", "s.v").checkpoint())
-    return _likely(pairs_in_lists(*shared_lists(ranked)), classes)
+    twos, longer = shared_lists(ranked)
+    links = _likely(pairs_in_lists(twos, longer), classes).checkpoint()
+    long = longer.where(F.col("docs") > SHORT_LIST)
+    if long.isEmpty():
+        return links
+
+    # Near duplicates that meet in long lists only share two of them at least.  Lists of those
+    # that hold the same two values are short, unless there are many copies.
+    both = (unconnected(long, links).groupBy("id").agg(F.sort_array(F.collect_list("v")).alias("vs"))
+            .select("id", "vs", F.posexplode("vs").alias("at", "first"))
+            .select("id", "first", F.explode(F.slice("vs", F.col("at") + 2, F.size("vs"))).alias("second"))
+            .select("id", F.xxhash64("first", "second").alias("v")).checkpoint())
+    twos, longer = shared_lists(both)
+    links = links.unionByName(_likely(pairs_in_lists(twos, longer), classes)).distinct().checkpoint()
+    long = longer.where(F.col("docs") > SHORT_LIST)
+    if long.isEmpty():
+        return links
+    sketched = long.join(classes.select("id", F.struct("n", "sketch").alias("about")), "id")
+    apart = pairs_left_apart(unconnected(sketched, links), _overlap)
+    return links.unionByName(apart)
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    """Whether two classes (n, sketch) share enough of the smallest values of their union."""
+    union = F.slice(F.sort_array(F.array_union(a["sketch"], b["sketch"])), 1, SKETCH)
+    both = F.array_intersect(union, F.array_intersect(a["sketch"], b["sketch"]))
+    return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * 40)
+            & (F.size(both) >= F.size(union) * LEAST_ESTIMATE))
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep pairs by the share of the union's smallest values that both sketches hold."""
-    side = {s: classes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-            for s in "ab"}
-    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    both = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
+    side = {s: classes.select(F.col("id").alias(s), F.struct("n", "sketch").alias(f"about_{s}")) for s in "ab"}
     return (pairs.join(side["a"], "a").join(side["b"], "b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * 40)
-            .where(F.size(both) >= F.size(union) * LEAST_ESTIMATE).select("a", "b"))
+            .where(_overlap(F.col("about_a"), F.col("about_b"))).select("a", "b"))
 
 
 def exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -61,6 +61,29 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_that_share_only_frequent_words_are_found(spark):
+    # Made up: short documents of few different words, each with a copy that has one more word at the end.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(12)}" for _ in range(11)) for _ in range(1500)]
+    texts += [f"{t} w{rng.randrange(12)}" for t in texts[:300]]
+    sets = [{tuple(w[i:i + 2]) for i in range(len(w) - 1)} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+
+    def top(i):
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                x, y = sorted((top(i), top(j)))
+                least[y] = x
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, shingle=2).collect()}
+    assert got == {i: top(i) for i in range(len(texts))}
+
+
 def test_repeated_and_similar_lines_stay_once(spark):
     near = LONG.replace("word59", "end")
     docs = spark.createDataFrame([(1, LONG + "\nYes."), (2, "first\n" + LONG), (3, near + "\nYes."), (4, None)], "doc_id long, text string")
