@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm import (
-    bpe, chat_format, decontamination, line_dedup, near_duplicates, pseudonyms, quality_rules,
-    sharding, toxicity, warc,
+    bpe, chat_format, decontamination, line_dedup, near_duplicates, packing, pseudonyms, quality_rules,
+    sharding, target_sampling, toxicity, warc,
 )
 from martlake.session import scratch_path
 from martlake.sources.tables import table_path
@@ -89,3 +89,14 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     placed = sharding.assign_shards(_table(spark, data_dir, "documents"), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark."""
+    return target_sampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, data_dir, "documents"), path)
