@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from martlake.session import checkpoint_dir
 
 
+# A link takes 16 bytes, so a task holds a few megabytes of them.
+ROWS_IN_PART = 200_000
+
+
 def _hooked(pairs: DataFrame) -> DataFrame:
     """Link each ``b`` of a node ``a`` to the least of all ``b`` and ``a`` itself."""
     least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     return pairs.join(least, "a")
 
 
+def in_few_parts(df: DataFrame, rows: int) -> DataFrame:
+    """Merge the partitions of a small table, so that shuffling it again writes few files."""
+    return df.coalesce(rows // ROWS_IN_PART + 1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its least node.
 
@@ -25,17 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     links = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    seen = None
+    seen, rows = None, links.count()
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _hooked(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        smaller = _hooked(larger.where("a != b").distinct())
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+        larger = _hooked(in_few_parts(both.select("l.*"), 2 * rows)).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = _hooked(in_few_parts(in_few_parts(larger.where("a != b"), rows).distinct(), rows))
         links = (smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                   F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
-                 .select("l.*").where("a != b").distinct().checkpoint())
+                 .select("l.*").where("a != b"))
+        links = in_few_parts(in_few_parts(links, rows).distinct(), rows).checkpoint()
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             break
-        seen = now
+        seen, rows = now, now[0]
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

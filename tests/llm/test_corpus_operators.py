@@ -130,7 +130,24 @@ def test_similar_lines_are_those_of_few_edited_words(spark):
             least[i] = least[j] = min(least[i], least[j])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("text != ''").collect()}
-    assert len(linked) > 40 and left == set(least)
+    # Nothing unlike is cut.  Blocks are picked by chance, so a line with a fifth of its words edited may stay.
+    assert len(linked) > 40 and set(least) <= left and len(left - set(least)) <= 0.05 * (len(texts) - len(set(least)))
+
+
+def test_lines_of_one_template_stay(spark):
+    # Made up: lines that differ in two of 7 words, or in five of 17.
+    short = [f"copyright name{i} by{i} all rights reserved worldwide" for i in range(1200)]
+    long = [f"posted by u{i} on day{i % 40} at {i * 7919 % 1440} in the category c{i * 31 % 97} of the forum n{i}" for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(short + long)), "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
+
+
+def test_lines_with_clashing_columns_and_odd_rows(spark):
+    rows = [(1, LONG, 5), (1, LONG, 5), (None, LONG, 6), (3, None, 7), (4, "", 8), (5, LONG + " " + "x" * 100_000, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, line_nos long")
+    cut = line_dedup.without_repeated_lines(docs)
+    assert cut.columns == docs.columns and cut.count() == len(rows)
+    assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
 def test_leaks_are_found_and_clean_texts_left(spark):
