@@ -117,3 +117,18 @@ FROM h
 def automated_traffic_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that browse around the clock, to be left out of traffic reports."""
     return clickstream.around_the_clock(clean_web_events(read_table(spark, data_dir, "web_events")))
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five other products that most of its buyers also bought."""
+    return shopping.bought_together(clean_purchases(read_table(spark, data_dir, "purchases")))
+
+
+ALSO_BOUGHT_PRODUCTS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM ({CLEAN_PURCHASES_SQL})),
+p AS (SELECT a.product_id, o.product_id AS also_bought_id, count(*) AS shared_customers
+      FROM b a JOIN b o ON a.customer_id = o.customer_id AND a.product_id <> o.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY shared_customers DESC, also_bought_id) AS position,
+       also_bought_id, shared_customers
+FROM p QUALIFY position <= 5
+"""

@@ -163,3 +163,19 @@ UNION ALL
 SELECT 'stream', count(*), count(DISTINCT order_id),
        count(*) FILTER (WHERE (order_id, amount_usd) NOT IN (SELECT (order_id, amount_usd) FROM etl)) FROM st
 """
+
+
+def stream_match_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order events matched with their arrival log, both read as streams: what was lost or repeated on either side."""
+    base = scratch_path(spark, "order-arrivals")
+    events, arrivals = (read_stream_table(spark, data_dir, name) for name in ("order_events", "order_arrivals"))
+    streams.run_until_done(streams.match_arrivals(events, arrivals, f"{base}/counts", f"{base}/checkpoint"))
+    return streams.matched_arrivals(spark, f"{base}/counts")
+
+
+STREAM_MATCH_ORDER_ARRIVALS_SQL = """
+SELECT order_id, event_time, sum(e)::BIGINT AS event_rows, sum(a)::BIGINT AS arrival_rows, min(arrived_at) AS first_arrived_at
+FROM (SELECT order_id, "timestamp" AS event_time, 1 AS e, 0 AS a, NULL::TIMESTAMP AS arrived_at FROM order_events
+      UNION ALL SELECT order_id, event_time, 0, 1, arrived_at FROM order_arrivals)
+GROUP BY order_id, event_time
+"""

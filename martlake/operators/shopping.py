@@ -97,3 +97,24 @@ def arrival_delays(deliveries: DataFrame) -> DataFrame:
     stream = W.partitionBy("stream")
     share = F.sum(known).over(stream.orderBy(F.col("delay_hours").asc_nulls_last())) * F.lit(100.0) / F.sum(known).over(stream)
     return counts.withColumn("within_percentage", F.when(F.col("delay_hours").isNotNull(), share))
+
+
+def bought_together(purchases: DataFrame, top: int = 5, block: int = 500) -> DataFrame:
+    """For each product, the ``top`` other products that most of its buyers also bought.
+
+    Products are paired within each customer's basket.  A basket of more than ``block`` products
+    is cut in blocks that are paired with the whole basket in tasks of their own, so an account
+    that buys the entire catalog is spread out.  The pairs are counted before they are shuffled.
+    """
+    bought = purchases.where(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
+    blocks = (bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"), F.count(F.lit(1)).alias("products"))
+              .where("products > 1").drop("products"))
+    baskets = bought.join(blocks, "customer_id")
+    one = baskets.select("customer_id", "product_id", F.pmod(F.xxhash64("product_id"), F.col("blocks")).alias("part"))
+    other = baskets.select("customer_id", F.col("product_id").alias("also_bought_id"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("part"))
+    shared = (one.join(other, ["customer_id", "part"]).where("product_id != also_bought_id")
+              .groupBy("product_id", "also_bought_id").agg(F.count(F.lit(1)).alias("shared_customers")))
+    best = W.partitionBy("product_id").orderBy(F.desc("shared_customers"), "also_bought_id")
+    return (shared.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
+            .select("product_id", "position", "also_bought_id", "shared_customers"))

@@ -44,9 +44,9 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
                    .when(amount.isNull(), "missing_amount")
                    .when(amount <= 0, "non_positive_amount"))
     checked = raw.withColumn("reason", first_check)
-    survivors = (checked.where(F.col("reason").isNull()).groupBy("order_id")
+    survivors = (checked.where(F.col("reason").isNull()).groupBy(F.col("order_id").alias("_order"))
                  .agg(F.min("seq").alias("_first_seq")))
-    joined = checked.join(survivors, "order_id", "left")
+    joined = checked.join(survivors, F.col("order_id").eqNullSafe(F.col("_order")), "left")
     reason = F.coalesce(F.col("reason"),
                         F.when(F.col("seq") != F.col("_first_seq"), F.lit("duplicate_order")))
     return (joined.select("seq", "order_id", "order_date", "amount", reason.alias("reason"))
@@ -125,13 +125,17 @@ def load_new_orders(spark: SparkSession, deliveries: DataFrame, target_path: str
 
 
 def reconcile(outputs: dict[str, DataFrame], baseline: str = "etl") -> DataFrame:
-    """Rows, distinct orders and rows absent from the baseline output, per named output."""
-    ref = outputs[baseline].select("order_id", "amount_usd").distinct()
+    """Rows, distinct orders and rows absent from the baseline output, per named output.
+
+    NULL order ids and amounts are equal to each other.
+    """
+    ref = outputs[baseline].select(F.col("order_id").alias("_order"), F.col("amount_usd").alias("_usd")).distinct()
+    in_ref = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("amount_usd").eqNullSafe(F.col("_usd"))
     parts = None
     for name, df in outputs.items():
         missing = (F.lit(0).cast("long") if name == baseline else
                    df.select("order_id", "amount_usd")
-                   .join(ref, ["order_id", "amount_usd"], "left_anti")
+                   .join(ref, in_ref, "left_anti")
                    .select(F.count(F.lit(1))).scalar())
         stats = df.agg(F.count(F.lit(1)).alias("row_count"),
                        F.count_distinct("order_id").alias("distinct_orders"))

@@ -19,7 +19,7 @@ def _cases():
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
-                if hasattr(mod, name):
+                if getattr(getattr(mod, name, None), "__module__", None) == mod.__name__:
                     cases.append(pytest.param(m, name, id=name))
     return cases
 
