@@ -7,6 +7,7 @@ member after member.  It owns the records that start inside its range.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 import zlib
@@ -20,6 +21,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 # Shorter payloads are stored every time: a reference would take as much room.
 LEAST_REVISIT_BYTES = 1000
 READ_BYTES = 1 << 20
+RANGES_IN_TASK = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = ("page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, "
@@ -52,10 +54,12 @@ def _parsed(record: bytes) -> dict:
         return int(number) if number else None
 
     revisit = fields["WARC-Type"] == "revisit"
+    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if not revisit and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} is not the one that was archived")
     return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
-            "payload": None if revisit else payload,
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+            "payload": None if revisit else payload, "payload_bytes": size, "payload_digest": digest,
             "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
 
 
@@ -138,11 +142,12 @@ def members_from(source, start: int, end: int):
         yield b"".join(parts)
 
 
-def read_archives(spark: SparkSession, files: DataFrame, folder: str, range_bytes: int = 16 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, files: DataFrame, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
     """All records of the listed archives (path, bytes), read in ranges of ``range_bytes``.
 
     ``folder`` names the file system the paths belong to.  A revisit has no payload; its
-    length and digest are those of the payload it refers to.
+    length and digest are those of the payload it refers to.  A response whose payload does
+    not have the length and digest in its headers is an error.
     """
     ranges = files.select("path", F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)),
                                                        F.lit(range_bytes).cast("bigint"))).alias("start"))
@@ -163,4 +168,6 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, range_byte
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, pa.schema(fields))
 
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD_SCHEMA)
+    # A range is a few bytes that stand for many, so every task gets a few of them, whatever their size here.
+    tasks = -(-ranges.count() // RANGES_IN_TASK)
+    return ranges.repartition(max(tasks, 1)).mapInArrow(run, RECORD_SCHEMA)
