@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.operators import catalog as ops
-from martlake.sources import read_table
+from martlake.sources import csv_scan, read_table
+from martlake.sources.tables import schema_of
 
 # Actor looked up by lead_actor_titles
 LEAD_ACTOR = "Dario Velcourt"
@@ -126,3 +127,9 @@ def zipcodes_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZIPCODES_PER_CITY_SQL = "SELECT city, count(zipcode) AS zipcodes_02 FROM zip_areas GROUP BY city"
+
+
+def catalog_csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
+    """All catalog figures and listings from the raw CSV export, in which empty texts are missing values."""
+    titles = csv_scan(spark, csv_path, schema_of("titles"), null_tokens=("",))
+    return ops.full_report(titles, LEAD_ACTOR)

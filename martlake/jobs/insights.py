@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions import iso_timestamp
+from martlake.functions import iso_timestamp, line_revenue
 from martlake.jobs.clickstream import SESSIONIZE_CLICKS_SQL
 from martlake.jobs.quality import CLEAN_PURCHASES_SQL
 from martlake.jobs.sqlparts import CLEAN_EVENTS_SQL, city_sql, iso_date_sql, iso_timestamp_sql
-from martlake.operators import clickstream, shopping
+from martlake.operators import analytics, approx, clickstream, shopping
 from martlake.operators.quality import clean_purchases, clean_web_events
 from martlake.session import scratch_path
 from martlake.sources import parquet_sink, read_table
@@ -132,3 +132,38 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY shared_cu
        also_bought_id, shared_customers
 FROM p QUALIFY position <= 5
 """
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month buy again in later months, and for how much."""
+    return shopping.retention_cohorts(clean_purchases(read_table(spark, data_dir, "purchases")))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH o AS (SELECT *, date_trunc('month', order_date) AS m, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS c
+           FROM ({CLEAN_PURCHASES_SQL}) WHERE order_date IS NOT NULL),
+s AS (SELECT c, count(DISTINCT customer_id) AS cohort_customers FROM o GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort_month, CAST(date_diff('month', c, m) AS INT) AS months_after, cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, 100.0 * count(DISTINCT customer_id) / cohort_customers AS retention_percentage,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS revenue
+FROM o JOIN s USING (c) GROUP BY c, m, cohort_customers
+"""
+
+
+def rolling_28day_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors of the 28 days up to each day, merged from stored daily sketches."""
+    path = scratch_path(spark, "daily-visitors")
+    parquet_sink(approx.daily_visitor_sketches(clean_web_events(read_table(spark, data_dir, "web_events"))), path)
+    return approx.rolling_visitors(spark.read.parquet(path))
+
+
+def unusual_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue, order lines or page views are unusual for their weekday and season."""
+    orders = clean_purchases(read_table(spark, data_dir, "purchases")).where(F.col("order_date").isNotNull())
+    sales = (orders.groupBy(F.col("order_date").alias("day"))
+             .agg(F.sum(line_revenue()).cast("double").alias("revenue"), F.count(F.lit(1)).cast("double").alias("order_lines"))
+             .unpivot("day", ["revenue", "order_lines"], "measure", "value"))
+    events = clean_web_events(read_table(spark, data_dir, "web_events"))
+    views = (events.groupBy(F.to_date("event_timestamp").alias("day")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+             .select("day", F.lit("page_views").alias("measure"), "value"))
+    return analytics.unusual_days(sales.unionByName(views))

@@ -16,6 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -141,3 +142,25 @@ def purchase_propensity(past: DataFrame, buyers: DataFrame, now: DataFrame) -> D
     model = Pipeline(stages=[assemble, LogisticRegression(maxIter=50, regParam=0.01)]).fit(_logged(labelled, "label"))
     return model.transform(_logged(now)).select(
         "customer_id", F.element_at(vector_to_array("probability"), 2).alias("purchase_probability"))
+
+
+def unusual_days(daily: DataFrame, weeks: int = 6, least_score: float = 5.0) -> DataFrame:
+    """Days whose figures are far from those of the same weekday in the weeks around them.
+
+    ``daily`` has rows (day, measure, value).  Days without a row between a measure's first and
+    last day count as 0, so a failed load is found too.  ``expected`` is the median of the
+    weekday from ``weeks`` weeks before to ``weeks`` weeks after.  ``score`` is the relative
+    difference in units of its usual size, which neither outliers nor the season distort; with
+    normal noise, one day in a million reaches 5 by chance.
+    """
+    span = daily.groupBy("measure").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    filled = span.join(daily, ["measure", "day"], "left").select("measure", "day", F.coalesce("value", F.lit(0)).cast("double").alias("value"))
+    near = W.partitionBy("measure", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, weeks)
+    around = filled.withColumn("around", F.sort_array(F.collect_list("value").over(near)))
+    middle = [F.get("around", F.floor((F.size("around") - i) / 2).cast("int")) for i in (0, 1)]
+    compared = (around.withColumn("expected", (middle[0] + middle[1]) / 2)
+                .withColumn("change", F.log1p("value") - F.log1p("expected")))
+    # A median of absolute differences times this is the standard deviation of normal noise.
+    usual = compared.groupBy("measure").agg((F.median(F.abs("change")) * 1.4826).alias("usual"))
+    scored = compared.join(usual, "measure").withColumn("score", F.col("change") / F.greatest("usual", F.lit(0.01)))
+    return scored.where(F.abs("score") >= least_score).select("day", "measure", "value", "expected", "score")

@@ -49,3 +49,21 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
              .groupBy("item").agg(F.count(F.lit(1)).alias("visits")))
     return (exact.where(F.col("visits") >= F.lit(share) * total)
             .select(F.col("item").alias(col), F.col("visits").cast("double").alias("visits_estimate")))
+
+
+def daily_visitor_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(event_date, visitors): one mergeable sketch of the visitors of each day, for storage."""
+    return (events.groupBy(F.to_date("event_timestamp").alias("event_date"))
+            .agg(F.hll_sketch_agg("customer_id", lg_k).alias("visitors")))
+
+
+def rolling_visitors(daily: DataFrame, days: int = 28) -> DataFrame:
+    """Estimated distinct visitors of the ``days`` calendar days up to each stored day.
+
+    ``daily`` holds the rows of :func:`daily_visitor_sketches`.  Each sketch is handed to the
+    days whose span it falls in and merged there, so a visitor of several days counts once.
+    """
+    later = F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda n: F.date_add("event_date", n)))
+    spans = daily.select(later.alias("event_date"), "visitors").join(daily.select("event_date"), "event_date", "left_semi")
+    return (spans.groupBy("event_date").agg(F.hll_union_agg("visitors").alias("visitors"))
+            .select("event_date", F.hll_sketch_estimate("visitors").cast("double").alias("visitors_estimate")))

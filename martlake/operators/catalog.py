@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +98,29 @@ def zipcodes_per_city(zips: DataFrame) -> DataFrame:
     """Zip-code rows (not distinct codes) per city, largest first."""
     return (zips.groupBy("city").agg(F.count("zipcode").alias("zipcodes_02"))
             .orderBy(F.col("zipcodes_02").desc(), F.col("city").asc_nulls_first()))
+
+
+def full_report(titles: DataFrame, actor: str) -> DataFrame:
+    """Every catalog figure and listing in one table of (report, item, value).
+
+    Counts have the counted value as item, single figures a NULL item, and listings one row
+    per title with its release year.
+    """
+    def rows(report: str, df: DataFrame, item, value) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"), value.cast("double").alias("value"))
+
+    none, count = F.lit(None), F.col("title_count")
+    added = titles_added_between(titles).agg(F.count(F.lit(1)).alias("added"))
+    parts = [
+        rows("titles_by_type", titles_by_type(titles), F.col("type"), count),
+        rows("titles_by_rating", titles_by_rating(titles), F.col("rating"), count),
+        rows("top_genre_lists", top_genre_lists(titles), F.col("listed_in"), count),
+        rows("monthly_title_additions", monthly_additions(titles), F.format_string("%04d-%02d", "year", "month"), count),
+        rows("missing_directors", missing_directors(titles), none, F.col("missing_directors")),
+        rows("average_show_seasons", average_seasons(titles), none, F.col("avg_seasons")),
+        rows("titles_added_between", added, none, F.col("added")),
+        rows("latest_horror_titles", latest_in_genre(titles), F.col("title"), F.col("release_year")),
+        rows("lead_actor_titles", lead_actor_titles(titles, actor), F.col("title"), F.col("release_year")),
+        rows("title_lookup", title_lookup(titles, first_title(titles)), F.col("title"), F.col("release_year")),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -179,20 +179,24 @@ def session_funnel(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame
                 (F.count_if(kind) * F.lit(100.0) / F.count(F.lit(1))).alias(f"{kind}_percentage") for kind in FUNNEL_PAGES]))
 
 
-def around_the_clock(events: DataFrame, least_hours: int = 20) -> DataFrame:
-    """Accounts seen in at least ``least_hours`` different hours of one day, which people are not.
-
-    One row per such account: its events, active days, days around the clock and the
-    events of its busiest day.  Events are counted per hour first, so an account with very
-    many of them is no larger than another.
+def around_the_clock(events: DataFrame, least_events: int = 100, least_hours: int = 20,
+                     least_spread_percentage: float = 70.0) -> DataFrame:
+    """Accounts whose events are strewn evenly over day and night, not in visits as people's are.
+
+    ``spread_percentage`` compares the hours in which an account was active with those that as
+    many events would touch if each came at a random time between its first and last one.
+    Visits put several events in an hour and stay far below 100, however many there are.
+    Events are counted per hour first, so an account with very many has no more rows than hours.
     """
-    hours = (events.groupBy("customer_id", F.to_date("event_timestamp").alias("day"), F.hour("event_timestamp").alias("hour"))
+    hours = (events.groupBy("customer_id", F.date_trunc("hour", "event_timestamp").alias("at"))
              .agg(F.count(F.lit(1)).alias("events")))
-    days = hours.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("hours"), F.sum("events").alias("events"))
-    return (days.groupBy("customer_id").agg(
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_days"),
-        F.count_if(F.col("hours") >= least_hours).alias("days_around_the_clock"), F.max("events").alias("busiest_day_events"))
-        .where("days_around_the_clock > 0"))
+    accounts = hours.groupBy("customer_id").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_hours"), F.count_distinct(F.hour("at")).alias("hours_of_day"),
+        (F.timestamp_diff("HOUR", F.min("at"), F.max("at")) + 1).alias("span"))
+    by_chance = F.col("span") * (1 - F.exp(-F.col("events") / F.col("span")))
+    return (accounts.where((F.col("events") >= least_events) & (F.col("hours_of_day") >= least_hours))
+            .select("customer_id", "events", "active_hours", "hours_of_day", (F.col("active_hours") * 100 / by_chance).alias("spread_percentage"))
+            .where(F.col("spread_percentage") >= least_spread_percentage))
 
 
 def top_pages(events: DataFrame, k: int = 5) -> DataFrame:

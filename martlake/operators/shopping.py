@@ -118,3 +118,21 @@ def bought_together(purchases: DataFrame, top: int = 5, block: int = 500) -> Dat
     best = W.partitionBy("product_id").orderBy(F.desc("shared_customers"), "also_bought_id")
     return (shared.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
             .select("product_id", "position", "also_bought_id", "shared_customers"))
+
+
+def retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers of each first-order month who buy again in later months, and for how much.
+
+    Lines are summed per customer and month first, so the window over one customer holds no
+    more rows than there are months.  Lines without a date are left out.
+    """
+    months = (orders.where(F.col("order_date").isNotNull()).withColumn("revenue", line_revenue())
+              .groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(total("revenue").alias("revenue")))
+    first = F.min("month").over(W.partitionBy("customer_id"))
+    after = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = (months.withColumn("cohort", first).groupBy(month_key("cohort").alias("cohort_month"), after.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), total("revenue").alias("revenue")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(W.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_after", size.alias("cohort_customers"), "active_customers",
+                         (F.col("active_customers") * F.lit(100.0) / size).alias("retention_percentage"), "revenue")
