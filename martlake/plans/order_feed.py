@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from martlake.functions import INR_TO_USD, MONEY, iso_date, nan_to_null, to_usd
 from martlake.operators.quality import keep_first
-from martlake.sources import create_table_as, parquet_sink, table_replace
+from martlake.sources import create_table_as, csv_scan, parquet_sink, table_replace
+from martlake.streaming.orders import load_order_stream, run_until_done
 
 CLEAN_COLUMNS = ["order_id", "order_date", "amount", "amount_usd"]
 
@@ -143,3 +144,39 @@ def reconcile(outputs: dict[str, DataFrame], baseline: str = "etl") -> DataFrame
                            missing.alias("not_in_etl"))
         parts = row if parts is None else parts.unionByName(row)
     return parts
+
+
+def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines of a CSV file, or of a folder of them in name order, with their place as ``seq``."""
+    lines = csv_scan(spark, path, "order_id BIGINT, order_date STRING, amount DOUBLE")
+    # Within a block of a file, the generated ids grow from line to line.
+    place = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+                     F.monotonically_increasing_id().alias("line"))
+    return lines.select(place.alias("seq"), "order_id", "order_date", "amount")
+
+
+def csv_warehouse_run(spark: SparkSession, csv_path: str, events: DataFrame, database: str, folder: str) -> DataFrame:
+    """Load an order file by ETL and by ELT and its event stream, and show the results per order.
+
+    The ETL table, its quarantined lines and the streamed events are stored under ``folder``,
+    the ELT tables in ``database``.  Running again replaces the tables and takes
+    only new events.  An order that a load lacks has NULL there, and no events count as 0.
+    """
+    raw = read_order_csv(spark, csv_path)
+    etl, _ = batch_etl(spark, raw, f"{folder}/clean", f"{folder}/quarantine")
+    elt = batch_elt(spark, raw, f"{database}.orders_raw", f"{database}.orders_clean")
+    run_until_done(load_order_stream(events, f"{folder}/events", f"{folder}/rejected_events", f"{folder}/checkpoint"))
+    loads = {"etl": etl, "elt": elt, "stream": spark.read.parquet(f"{folder}/events")}
+    # Stacked and grouped, the three need one shuffle and NULL order ids meet.
+    rows = None
+    for name, load in loads.items():
+        part = load.select("order_id", F.lit(name).alias("load"), "amount_usd")
+        rows = part if rows is None else rows.unionByName(part)
+
+    def of(name: str):
+        return F.when(F.col("load") == name, F.col("amount_usd"))
+
+    return rows.groupBy("order_id").agg(
+        F.max(of("etl")).alias("etl_amount_usd"), F.max(of("elt")).alias("elt_amount_usd"),
+        F.count_if(F.col("load") == "stream").alias("stream_events"),
+        F.sum(of("stream")).cast("decimal(38,2)").alias("stream_amount_usd"))

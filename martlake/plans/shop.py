@@ -124,22 +124,31 @@ def staging_load(spark: SparkSession, data_dir: str, out_path: str, poke_seconds
     return spark.read.parquet(out_path), report
 
 
-def star_schema(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Sales fact with customer, product and date dimensions, written as Parquet folders."""
-    base = out_dir.rstrip("/")
-    fact = (quality.clean_purchases(tables["purchases"])
+def sales_fact(purchases: DataFrame) -> DataFrame:
+    """Cleaned order lines with the key of their date, and the date itself."""
+    return (quality.clean_purchases(purchases)
             .select("order_id", "customer_id", "product_id", date_key("order_date").alias("date_key"),
                     "quantity", "unit_price", line_revenue().cast("decimal(38,2)").alias("revenue"),
                     "payment_status", "order_date"))
-    dates = (fact.where(F.col("order_date").isNotNull()).select("date_key", F.col("order_date").alias("date"))
-             .distinct()
-             .select("date_key", "date", F.year("date").alias("year"), F.month("date").alias("month"),
-                     F.dayofmonth("date").alias("day")))
+
+
+def date_dimension(fact: DataFrame) -> DataFrame:
+    """One row for each date of a sales fact."""
+    return (fact.where(F.col("order_date").isNotNull()).select("date_key", F.col("order_date").alias("date"))
+            .distinct()
+            .select("date_key", "date", F.year("date").alias("year"), F.month("date").alias("month"),
+                    F.dayofmonth("date").alias("day")))
+
+
+def star_schema(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Sales fact with customer, product and date dimensions, written as Parquet folders."""
+    base = out_dir.rstrip("/")
+    fact = sales_fact(tables["purchases"])
     outputs = {
         "fact_sales": fact.drop("order_date"),
         "dim_customer": quality.clean_shoppers(tables["shoppers"]),
         "dim_product": quality.clean_products(tables["products"]),
-        "dim_date": dates,
+        "dim_date": date_dimension(fact),
     }
     for name, df in outputs.items():
         parquet_sink(df, f"{base}/{name}")
