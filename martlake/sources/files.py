@@ -18,6 +18,8 @@ CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 CSV_LAYOUT = {"header": True, "escape": '"', "lineSep": "\n"}
 # An empty field is read as this text, which no file holds, so that it differs from "".
 NO_VALUE = "\ufdd0"
+# A file is read by one task, so large tables are written as many files.
+CSV_ROWS_IN_FILE = 1_000_000
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
@@ -49,8 +51,12 @@ def _number_types(texts: DataFrame) -> dict[str, str]:
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV that ``csv_scan`` reads back without loss; times keep their microseconds."""
+    """Write CSV that ``csv_scan`` reads back without loss; times keep their microseconds.
+
+    The files hold ``CSV_ROWS_IN_FILE`` rows at most and are compressed with gzip.
+    """
     (df.write.mode(mode).options(**CSV_LAYOUT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                 compression="gzip", maxRecordsPerFile=CSV_ROWS_IN_FILE,
                                  timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
 

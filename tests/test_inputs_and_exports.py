@@ -80,3 +80,10 @@ def test_missing_marks_leave_number_columns_numbers(spark, tmp_dir):
     with open(f"{tmp_dir}/n.csv", "w") as f:
         f.write("a,b,c\n1,1.5,x\nNA,n/a,2\n")
     assert csv_scan(spark, f"{tmp_dir}/n.csv").dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+
+
+def test_large_csv_tables_are_many_compressed_files(spark, tmp_dir):
+    csv_sink(spark.range(2_100_000).coalesce(1), f"{tmp_dir}/c")
+    files = [f for f in os.listdir(f"{tmp_dir}/c") if f.startswith("part-")]
+    assert len(files) == 3 and all(f.endswith(".csv.gz") for f in files)
+    assert csv_scan(spark, f"{tmp_dir}/c", "id long").agg(F.count("id"), F.sum("id")).first()[:] == (2_100_000, 2_099_999 * 1_050_000)
