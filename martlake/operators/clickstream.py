@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from martlake.functions import time_bucket
 from martlake.operators.ordering import running_offsets
+from martlake.session import scratch_path
+from martlake.sources.files import parquet_sink
 
 SESSION_GAP = "30 minutes"
 EVENT_COLUMNS = ["event_id", "customer_id", "event_timestamp", "page_url", "device_type"]
@@ -93,9 +95,15 @@ def _sessions(cells: DataFrame) -> DataFrame:
                  F.sum("_events").alias("events")))
 
 
-def numbered_cells(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
-    """Activity cells with ``session_id``: global numbers 1..N in (customer, time) order."""
-    cells = activity_cells(events, gap)
+def numbered_cells(events: DataFrame, gap: str | int, column: str) -> DataFrame:
+    """Activity cells with one of their columns and ``session_id``: global numbers 1..N in (customer, time) order.
+
+    The cells are stored, because the numbering reads them once more than the result does.
+    """
+    spark = events.sparkSession
+    path = scratch_path(spark, "activity-cells")
+    parquet_sink(activity_cells(events, gap).select(*_CELL, column, "session_seq"), path)
+    cells = spark.read.parquet(path)
     per_customer = cells.groupBy("customer_id").agg(F.max("session_seq").alias("_sessions"))
     starts = running_offsets(per_customer, [F.col("customer_id").asc()], "_sessions", "_start")
     return (cells.join(starts.select("customer_id", "_start"), "customer_id")
@@ -125,7 +133,7 @@ def sessionize(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
     sessions carry consecutive ids.  A gap of exactly ``gap`` continues a session.
     """
     g = gap_seconds(gap)
-    out = _event_level(events, numbered_cells(events, g), g, extra=("session_id",))
+    out = _event_level(events, numbered_cells(events, g, "_prev_last"), g, extra=("session_id",))
     new = F.col("time_diff").isNull() | _over_gap(F.col("time_diff"), g)
     return out.select(*EVENT_COLUMNS, "time_diff", new.alias("new_session"), "session_id")
 
@@ -138,13 +146,18 @@ def session_count(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
 
 def events_per_session(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
     """(session_id, customer_id, events) with the global numbering of :func:`sessionize`."""
-    return (numbered_cells(events, gap).groupBy("session_id", "customer_id")
+    return (numbered_cells(events, gap, "_events").groupBy("session_id", "customer_id")
             .agg(F.sum("_events").cast("long").alias("events")))
 
 
 def bounce_rate(events: DataFrame, gap: str | int = SESSION_GAP) -> DataFrame:
-    """Sessions, one-event sessions and 100 * bounced / total (2 places, 0 when no sessions)."""
-    sizes = session_summary(events, gap)
+    """Sessions, one-event sessions and 100 * bounced / total (2 places, 0 when no sessions).
+
+    Events that :func:`sessionize` has numbered are counted by their ``session_id``.
+    """
+    numbered = "session_id" in events.columns
+    sizes = (events.groupBy("session_id").agg(F.count(F.lit(1)).alias("events")) if numbered
+             else session_summary(events, gap))
     stats = sizes.agg(F.count(F.lit(1)).alias("total_sessions"),
                       F.count_if(F.col("events") == 1).cast("long").alias("bounced_sessions"))
     rate = F.round(F.try_divide(F.col("bounced_sessions").cast("decimal(20,0)") * 100,

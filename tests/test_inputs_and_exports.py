@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martlake.functions.money import percent
 from martlake.functions.parsing import iso_date
 from martlake.jobs import orders, quality
+from martlake.operators import clickstream
 from martlake.operators.quality import MissingColumnsError
 from martlake.plans import shop
 from martlake.sources import csv_scan, csv_sink, partitioned_write
@@ -87,3 +88,25 @@ def test_large_csv_tables_are_many_compressed_files(spark, tmp_dir):
     files = [f for f in os.listdir(f"{tmp_dir}/c") if f.startswith("part-")]
     assert len(files) == 3 and all(f.endswith(".csv.gz") for f in files)
     assert csv_scan(spark, f"{tmp_dir}/c", "id long").agg(F.count("id"), F.sum("id")).first()[:] == (2_100_000, 2_099_999 * 1_050_000)
+
+
+def counted(df):
+    """``df`` and a counter of the rows that are read from it."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(run, df.schema), rows
+
+
+def test_sessions_read_their_input_no_more_often_than_needed(spark):
+    visits = spark.range(60).selectExpr("id AS event_id", "id % 7 AS customer_id", "'/a' AS page_url", "'web' AS device_type",
+                                        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, id * id) AS event_timestamp")
+    events, read = counted(visits)
+    numbered = clickstream.sessionize(events).localCheckpoint()
+    # Once for the activity of each half hour and once for the events themselves.
+    assert read.value == 2 * 60
+    assert clickstream.bounce_rate(numbered).collect() == clickstream.bounce_rate(visits).collect()
