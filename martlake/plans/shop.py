@@ -211,9 +211,11 @@ def _figures(metric: str, df: DataFrame, value: str, item: str | None = None) ->
 
 def traffic_figures(events: DataFrame) -> DataFrame:
     """Session count, bounce rate and device shares of clean events, as rows (metric, item, value)."""
-    bounces = clickstream.bounce_rate(events)
-    return (_figures("total_sessions", bounces, "total_sessions").unionByName(_figures("bounce_rate", bounces, "bounce_rate"))
-            .unionByName(_figures("traffic_percentage", clickstream.device_share(events), "traffic_percentage", "device_type")))
+    # Both figures come from one row, so that sessions are counted once.
+    bounces = clickstream.bounce_rate(events).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.lit(None).cast("string").alias("item"), F.col(name).cast("double").alias("value"))
+        for name in ("total_sessions", "bounce_rate")])))
+    return (bounces.unionByName(_figures("traffic_percentage", clickstream.device_share(events), "traffic_percentage", "device_type")))
 
 
 def csv_batch_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

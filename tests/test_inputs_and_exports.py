@@ -114,3 +114,11 @@ def test_sessions_and_page_ranks_read_their_input_no_more_often_than_needed(spar
     edges, read = counted(spark.range(5).selectExpr("id AS src", "(id + 1) % 5 AS dst", "1L AS weight"))
     assert page_rank(edges).count() == 5
     assert read.value == 5
+
+
+def test_traffic_figures_count_sessions_once(spark):
+    events, read = counted(spark.range(9).selectExpr("id AS event_id", "id AS session_id", "'web' AS device_type"))
+    figures = {(r.metric, r.item): r.value for r in shop.traffic_figures(events).collect()}
+    assert figures == {("total_sessions", None): 9.0, ("bounce_rate", None): 100.0, ("traffic_percentage", "web"): 100.0}
+    # The other two passes are for the devices and their total.
+    assert read.value <= 3 * 9
