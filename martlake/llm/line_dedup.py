@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
 from martlake.llm.joins import stored_side
-from martlake.llm.near_duplicates import SHORT_LIST, pairs_in_lists, shared_lists, unconnected
+from martlake.llm.near_duplicates import SHORT_LIST, lists_of_groups, pairs_in_lists, pairs_left_apart, shared_lists, unconnected
 from martlake.llm.textcols import WHITE_SPACE
 from martlake.session import checkpoint_dir
 
@@ -132,19 +132,38 @@ def _similar(a: Column, b: Column) -> Column:
     return F.when(in_place, True).when(~(common & alike(hashed)), False).when(one_word_each, True).otherwise(anew)
 
 
+def _texts(needed: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(digest, line) of the needed digests only, each read again from its first place."""
+    places = (distinct.join(needed, "digest").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "digest")).alias("l")))
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored_side(places), "id")
+            .select(F.split("text", "\n").alias("lines"), F.explode("l").alias("l"))
+            .select(F.col("l.digest").alias("digest"), _normal(F.element_at("lines", F.col("l.line_no") + 1)).alias("line"))
+            .checkpoint())
+
+
+def _rare_words(texts: DataFrame) -> DataFrame:
+    """(v, id, about): the rarest words of each line, one of which any two similar lines share.
+
+    The longer of two similar lines has a quarter more words at most, so no more than a quarter
+    of either line's words is edited.  One word more than that holds the rarest that both have.
+    """
+    words = texts.select(F.col("digest").alias("id"), F.split("line", " ").alias("all")).select(
+        "id", F.size("all").alias("about"), F.array_distinct(F.transform("all", lambda w: F.xxhash64(w))).alias("vs"))
+    # Words of one line only link nothing, but they take places among the rarest.
+    rows = words.select("id", "about", (F.floor(F.col("about") / 4) + 1 - F.size("vs")).cast("int").alias("spare"), F.explode("vs").alias("v"))
+    shared = rows.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    return (rows.join(shared, "v").groupBy("id", "about", "spare").agg(F.sort_array(F.collect_list(F.struct("docs", "v"))).alias("s"))
+            .select("id", "about", F.explode(F.slice("s", F.lit(1), F.greatest(F.lit(0), F.size("s") + F.col("spare")))).alias("s"))
+            .select("s.v", "id", "about"))
+
+
 def _worded_alike(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The pairs (a, b) of line digests whose wording is similar."""
     lengths = {s: distinct.select(F.col("digest").alias(s), F.col("words").alias(f"words_{s}")) for s in "ab"}
     close = (pairs.join(lengths["a"], "a").join(lengths["b"], "b")
              .where(F.abs(F.col("words_a") - F.col("words_b")) <= F.greatest("words_a", "words_b") * MOST_EDITED)
              .select("a", "b").checkpoint())
-    # Only lines of close pairs are read again, each from its first place.
-    needed = close.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    places = (distinct.join(needed, "digest").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "digest")).alias("l")))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored_side(places), "id")
-             .select(F.split("text", "\n").alias("lines"), F.explode("l").alias("l"))
-             .select(F.col("l.digest").alias("digest"), _normal(F.element_at("lines", F.col("l.line_no") + 1)).alias("line"))
-             .checkpoint())
+    texts = _texts(close.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), distinct, docs, id_col, text_col)
     side = {s: texts.select(F.col("digest").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab"}
     # Pairs are few bytes but much work, so they are spread over all tasks of a shuffle.
     spread = close.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -156,7 +175,8 @@ def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col:
     """Pairs (a, b) of line digests with similar wording.
 
     A block that many lines share pairs them with a few hubs only.  Where that leaves lines
-    unconnected, they are brought together again by every two such blocks that they share.
+    unconnected, each is compared with all lines of other groups that share one of its rarest
+    words, so no link is lost.
     """
     blocks = distinct.select(F.col("digest").alias("id"), F.explode("blocks").alias("v"))
     twos, longer = shared_lists(blocks)
@@ -164,12 +184,11 @@ def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col:
     long = longer.where(F.col("docs") > SHORT_LIST)
     if long.isEmpty():
         return links
-    both = (unconnected(long, links).groupBy("id").agg(F.sort_array(F.collect_set("v")).alias("vs"))
-            .select("id", "vs", F.posexplode("vs").alias("at", "first"))
-            .select("id", "first", F.explode(F.slice("vs", F.col("at") + 2, F.size("vs"))).alias("second"))
-            .select("id", F.xxhash64("first", "second").alias("v")).checkpoint())
-    twos, longer = shared_lists(both)
-    return links.unionByName(_worded_alike(pairs_in_lists(twos, longer), distinct, docs, id_col, text_col))
+    groups = unconnected(long, links).select("id", "group").distinct().checkpoint()
+    texts = _texts(groups.select(F.col("id").alias("digest")), distinct, docs, id_col, text_col)
+    placed = lists_of_groups(_rare_words(texts).join(groups, "id").checkpoint())
+    apart = pairs_left_apart(placed, lambda a, b: F.abs(a - b) <= F.greatest(a, b) * MOST_EDITED)
+    return links.unionByName(_worded_alike(apart, distinct, docs, id_col, text_col))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

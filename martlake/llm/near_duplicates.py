@@ -86,6 +86,11 @@ def unconnected(long: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links)
     placed = (long.join(groups, F.col("id") == F.col("node"), "left")
               .select(*long.columns, F.coalesce("component", "id").alias("group")).checkpoint())
+    return lists_of_groups(placed)
+
+
+def lists_of_groups(placed: DataFrame) -> DataFrame:
+    """The lists (v, id, group, ...) that hold several groups, with ``inside`` for the largest one of each."""
     largest = (placed.groupBy("v", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("v")
                .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     return placed.join(largest, "v").select(*placed.columns, (F.col("group") == F.col("most.group")).alias("inside")).checkpoint()

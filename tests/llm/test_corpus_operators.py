@@ -103,6 +103,13 @@ def test_every_line_of_a_large_group_of_near_copies_goes(spark):
     assert left == {0} | set(range(300, 340))  # any two copies differ in four words at most
 
 
+def test_similar_lines_among_many_of_one_template_are_found(spark):
+    # Made up: 200 lines with the same six words of ten; each two neighbours share two more and are similar.
+    texts = [f"sent by the x{i} office of our y{i} town{i // 2} branch{i // 2}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == set(range(1, 200, 2))
+
+
 def test_similar_lines_are_those_of_few_edited_words(spark):
     # Made up: lines of 5 to 40 words from a small vocabulary, and copies with words replaced, added and dropped.
     rng, texts = random.Random(5), []
