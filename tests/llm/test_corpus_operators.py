@@ -211,7 +211,8 @@ def test_chat_markers_in_texts_come_back(spark):
 
 def test_every_range_size_reads_each_record_once():
     payloads = [os.urandom(50) + b"\x1f\x8b\x08" * 40, b"", b"a" * 5000]
-    data = b"".join(warc._record(i, f"http://example.com/{i}", p, "00", None) for i, p in enumerate(payloads * 5))
+    data = b"".join(warc._record(i, f"http://example.com/{i}", p, hashlib.sha1(p).hexdigest(), None)
+                    for i, p in enumerate(payloads * 5))
     for size in (7, 100, 1000, len(data)):
         found = [warc._parsed(r) for start in range(0, len(data), size) for r in warc.members_from(io.BytesIO(data), start, start + size)]
         assert [(f["page_id"], f["payload"]) for f in found] == list(enumerate(payloads * 5))
