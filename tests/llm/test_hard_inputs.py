@@ -84,3 +84,12 @@ def test_stage_keeps_columns_and_takes_odd_rows(spark, data_root, odd_documents,
         assert 5 in kept and 6 not in kept
     empty = stage(spark, odd_documents.limit(0), folder)
     assert empty.columns == odd_documents.columns and empty.isEmpty()
+
+
+def test_line_stage_finds_similar_lines_among_many_of_one_template(spark, tmp_dir):
+    # Made up: six of ten words are the same in all 160 lines; each two neighbours share two more and are similar.
+    lines = [f"x{i} was seen by the guard y{i} near gate{i // 2} room{i // 2}" for i in range(160)]
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(lines)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = corpus_pipeline.cut_repeated_lines(spark, docs, tmp_dir)
+    assert {r["doc_id"] for r in left.collect()} == set(range(0, 160, 2))
