@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
 from martlake.llm.joins import stored_side
-from martlake.llm.near_duplicates import SHORT_LIST, lists_of_groups, pairs_in_lists, pairs_left_apart, shared_lists, unconnected
+from martlake.llm.near_duplicates import SHORT_LIST, pairs_in_lists, pairs_left_apart, shared_lists, unconnected
 from martlake.llm.textcols import WHITE_SPACE
 from martlake.session import checkpoint_dir
 
@@ -34,6 +34,8 @@ BLOCKS = 8
 SHORT, MIDDLE = 9, 15
 # Words of two lines are told apart by numbers below this.
 NUMBERS = 0xF0000
+# Lines that share a crowded block are told apart by this many times 64 bits.
+MARKS = 8
 
 
 def _trimmed(line: Column) -> Column:
@@ -56,9 +58,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _with_blocks(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its ``digest``, number of ``words`` and ``blocks``."""
     def simhash(i: Column) -> Column:
-        # Of three words: each bit as in most of them.
+        # Of three words: each bit as in most of them.  Where two are equal, that is their hash whatever the third one is,
+        # so the bits that an odd number of words has are added.
         a, b, c = (F.get("h", i + k) for k in range(3))
-        return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
+        return F.xxhash64(a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b))), a.bitwiseXOR(b).bitwiseXOR(c))
 
     def starts(run: int) -> Column:
         return F.sequence(F.lit(0), F.greatest(F.col("words") - run, F.lit(0)))
@@ -66,16 +69,20 @@ def _with_blocks(lines: DataFrame) -> DataFrame:
     words = F.col("words")
     hashed = lines.select(*[c for c in lines.columns if c != "line"], F.xxhash64("line").alias("digest"),
                           F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h")).withColumn("words", F.size("h"))
-    hashed = hashed.withColumn("bound", F.ceil(F.lit(BLOCKS << 31) / words))
     # Two arrays have the same hash as one array of their elements.
     without_one = F.transform(starts(1), lambda i: F.xxhash64(F.slice("h", F.lit(1), i), F.slice("h", i + 2, words)))
     # The hash of its first word decides whether a run is kept, whatever else the line holds.
-    kept = F.filter(starts(5), lambda i: F.shiftrightunsigned(F.get("h", i), 33) < F.col("bound"))
+    kept = F.filter(starts(5), lambda i: F.shiftrightunsigned(F.get("h", i), 33) * words < BLOCKS << 31)
     none = F.array().cast("array<bigint>")
     return hashed.withColumn("blocks", F.array_distinct(F.concat(
         F.when(words.between(LEAST_WORDS - 1, SHORT), F.array_append(without_one, F.xxhash64("h"))).otherwise(none),
         F.when(words.between(SHORT - 1, MIDDLE), F.transform(starts(3), simhash)).otherwise(none),
-        F.when(words > MIDDLE - 3, F.transform(kept, lambda i: F.xxhash64(simhash(i), simhash(i + 2)))).otherwise(none)))).drop("h", "bound")
+        F.when(words > MIDDLE - 3, F.transform(kept, lambda i: F.xxhash64(simhash(i), simhash(i + 2)))).otherwise(none)))).drop("h")
+
+
+def _numbers(words: Column) -> Column:
+    """A number below ``NUMBERS`` for each word; two words may have the same."""
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(NUMBERS)))
 
 
 def _letters(numbers: Column) -> Column:
@@ -96,65 +103,65 @@ def _few_edits(a: Column, b: Column) -> Column:
 
     Most similar lines differ little, which a narrow limit finds at a fraction of the cost.
     """
-    most = F.greatest(F.char_length(a), F.char_length(b)) * MOST_EDITED
-    few = F.levenshtein(a, b) <= most
-    for limit in (1000, 200, 40, 8):
-        # Beyond the limit the distance is -1, which pmod makes larger than any length.
-        few = (F.when(F.pmod(F.levenshtein(a, b, limit), F.lit(2**31 - 1)) <= most, True)
-               .when(most <= limit, False).otherwise(few))
-    return few
+    most = F.floor(F.greatest(F.char_length(a), F.char_length(b)) * MOST_EDITED).cast("int")
+    # Beyond the limit the distance is -1.
+    return (F.when(F.levenshtein(a, b, 8).between(0, most), True).when(most <= 8, False)
+            .otherwise(F.call_function("levenshtein", a, b, most) >= 0))
 
 
-def _similar(a: Column, b: Column) -> Column:
+def _similar(a: Column, b: Column, letters: tuple[Column, Column] | None = None) -> Column:
     """Whether two lines, as arrays of words, differ in few enough words.
 
     Words are first numbered by hash, so two of them may have the same number and lines look
     more alike than they are.  In that rare case the words are numbered anew, by their place
-    among the words of both lines.
+    among the words of both lines.  ``letters`` are those of the hashed numbers, if known.
     """
-    def neighbours(line: Column) -> Column:
-        return F.array_distinct(F.zip_with(line, F.slice(line, 2, F.size(line)), lambda v, w: F.xxhash64(v, w)))
-
     def alike(numbers: list[Column]) -> Column:
         return _holds([_letters(n) for n in numbers], _few_edits)
 
     # Most similar lines have a few words replaced and all others in their places.
     unlike = F.size(F.filter(F.zip_with(a, b, lambda v, w: v != w), lambda differs: differs))
     in_place = (F.size(a) == F.size(b)) & (unlike <= MOST_EDITED * F.size(a))
-    # An edit takes away two pairs of neighbouring words at most, which rules out nearly all unlike lines at once.
-    most_lost = 2 * MOST_EDITED * F.greatest(F.size(a), F.size(b))
-    common = _holds([neighbours(a), neighbours(b)], lambda v, w: (
-        F.size(F.array_intersect(v, w)) >= F.greatest(F.size(v), F.size(w)) - most_lost))
-    hashed = [F.transform(line, lambda w: F.pmod(F.xxhash64(w), F.lit(NUMBERS))) for line in (a, b)]
+    hashed = [_numbers(a), _numbers(b)]
     one_word_each = F.size(F.array_union(a, b)) == F.size(F.array_union(*hashed))
     anew = F.exists(F.array(F.array_union(a, b)), lambda words: alike(
         [F.transform(line, lambda w: F.array_position(words, w)) for line in (a, b)]))
-    return F.when(in_place, True).when(~(common & alike(hashed)), False).when(one_word_each, True).otherwise(anew)
+    look_alike = _few_edits(*letters) if letters else alike(hashed)
+    return F.when(in_place, True).when(~look_alike, False).when(one_word_each, True).otherwise(anew)
 
 
 def _texts(needed: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(digest, line) of the needed digests only, each read again from its first place."""
+    """(digest, words, letters) of the needed digests only, each read again from its first place.
+
+    ``words`` are the hashes of the line's words and ``letters`` one character for each.
+    """
     places = (distinct.join(needed, "digest").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "digest")).alias("l")))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored_side(places), "id")
             .select(F.split("text", "\n").alias("lines"), F.explode("l").alias("l"))
-            .select(F.col("l.digest").alias("digest"), _normal(F.element_at("lines", F.col("l.line_no") + 1)).alias("line"))
-            .checkpoint())
+            .select(F.col("l.digest").alias("digest"), F.transform(
+                F.split(_normal(F.element_at("lines", F.col("l.line_no") + 1)), " "), lambda w: F.xxhash64(w)).alias("words"))
+            .select("digest", "words", _letters(_numbers(F.col("words"))).alias("letters")).checkpoint())
 
 
-def _rare_words(texts: DataFrame) -> DataFrame:
-    """(v, id, about): the rarest words of each line, one of which any two similar lines share.
+def _marks(hashes: Column) -> Column:
+    """The number of words of a line, given by their hashes, and bits of which an edited word changes two at most.
 
-    The longer of two similar lines has a quarter more words at most, so no more than a quarter
-    of either line's words is edited.  One word more than that holds the rarest that both have.
+    Each word flips one of the bits, so similar lines differ in few of them.
     """
-    words = texts.select(F.col("digest").alias("id"), F.split("line", " ").alias("all")).select(
-        "id", F.size("all").alias("about"), F.array_distinct(F.transform("all", lambda w: F.xxhash64(w))).alias("vs"))
-    # Words of one line only link nothing, but they take places among the rarest.
-    rows = words.select("id", "about", (F.floor(F.col("about") / 4) + 1 - F.size("vs")).cast("int").alias("spare"), F.explode("vs").alias("v"))
-    shared = rows.groupBy("v").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    return (rows.join(shared, "v").groupBy("id", "about", "spare").agg(F.sort_array(F.collect_list(F.struct("docs", "v"))).alias("s"))
-            .select("id", "about", F.explode(F.slice("s", F.lit(1), F.greatest(F.lit(0), F.size("s") + F.col("spare")))).alias("s"))
-            .select("s.v", "id", "about"))
+    def flipped(part: int) -> Column:
+        # A function of SQL, as the Python one takes no column for the number of places.
+        return F.aggregate(F.filter(hashes, lambda h: F.pmod(h, F.lit(MARKS)) == part), F.lit(0).cast("bigint"),
+                           lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(h, 32).cast("int"))))
+
+    return F.struct(F.size(hashes).alias("words"), *[flipped(part).alias(f"bits{part}") for part in range(MARKS)])
+
+
+def _may_be_similar(a: Column, b: Column) -> Column:
+    """Whether the marks of two lines allow that they are similar; no similar lines are ruled out."""
+    most = F.greatest(a["words"], b["words"]) * MOST_EDITED
+    changed = sum((F.bit_count(a[f"bits{part}"].bitwiseXOR(b[f"bits{part}"])) for part in range(MARKS)), F.lit(0))
+    # Words that only the longer line has count as edits, whether or not others stand in their place.
+    return changed + F.abs(a["words"] - b["words"]) <= 2 * most
 
 
 def _worded_alike(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -164,19 +171,21 @@ def _worded_alike(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, id_col
              .where(F.abs(F.col("words_a") - F.col("words_b")) <= F.greatest("words_a", "words_b") * MOST_EDITED)
              .select("a", "b").checkpoint())
     texts = _texts(close.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), distinct, docs, id_col, text_col)
-    side = {s: texts.select(F.col("digest").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab"}
+    side = {s: texts.select(F.col("digest").alias(s), F.col("words").alias(f"words_{s}"), F.col("letters").alias(f"letters_{s}"))
+            for s in "ab"}
     # Pairs are few bytes but much work, so they are spread over all tasks of a shuffle.
     spread = close.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (spread.join(side["a"], "a").join(side["b"], "b")
-            .where(_holds([F.split("line_a", " "), F.split("line_b", " ")], _similar)).select("a", "b").checkpoint())
+            .where(_similar(F.col("words_a"), F.col("words_b"), (F.col("letters_a"), F.col("letters_b"))))
+            .select("a", "b").checkpoint())
 
 
 def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Pairs (a, b) of line digests with similar wording.
 
     A block that many lines share pairs them with a few hubs only.  Where that leaves lines
-    unconnected, each is compared with all lines of other groups that share one of its rarest
-    words, so no link is lost.
+    unconnected, each is compared with all lines of other groups that share the block, so no
+    link is lost.
     """
     blocks = distinct.select(F.col("digest").alias("id"), F.explode("blocks").alias("v"))
     twos, longer = shared_lists(blocks)
@@ -184,11 +193,10 @@ def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col:
     long = longer.where(F.col("docs") > SHORT_LIST)
     if long.isEmpty():
         return links
-    groups = unconnected(long, links).select("id", "group").distinct().checkpoint()
-    texts = _texts(groups.select(F.col("id").alias("digest")), distinct, docs, id_col, text_col)
-    placed = lists_of_groups(_rare_words(texts).join(groups, "id").checkpoint())
-    apart = pairs_left_apart(placed, lambda a, b: F.abs(a - b) <= F.greatest(a, b) * MOST_EDITED)
-    return links.unionByName(_worded_alike(apart, distinct, docs, id_col, text_col))
+    placed = unconnected(long, links)
+    texts = _texts(placed.select(F.col("id").alias("digest")).distinct(), distinct, docs, id_col, text_col)
+    marked = placed.join(texts.select(F.col("digest").alias("id"), _marks(F.col("words")).alias("about")), "id").checkpoint()
+    return links.unionByName(_worded_alike(pairs_left_apart(marked, _may_be_similar), distinct, docs, id_col, text_col))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

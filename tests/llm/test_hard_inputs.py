@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import time
 import zlib
 
@@ -61,6 +62,32 @@ def test_lines_with_replaced_added_and_moved_words(spark):
     assert [r["s"] for r in found] == [similar for _, _, similar in cases]
 
 
+def test_lines_with_the_same_repeated_word_share_no_block(spark):
+    # Made up: every line has one word four times, two of them in each run of three, and no other word in common.
+    lines = [" ".join(["the" if k in (1, 3, 5, 7) else f"w{i}x{k}" for k in range(12)]) for i in range(50)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    blocks = line_dedup._with_blocks(rows).select(F.explode("blocks").alias("v"))
+    assert blocks.count() == blocks.distinct().count() > 0
+
+
+def test_marks_allow_all_similar_lines_and_rule_out_those_with_a_common_passage(spark):
+    # Made up: lines with 15 words in common and 35 of their own, each with a copy of which up to ten words are edited.
+    rng, pairs = random.Random(9), []
+    for i in range(60):
+        line = [f"shared{k}" for k in range(15)] + [f"own{i}x{k}" for k in range(35)]
+        copy = list(line)
+        for _ in range(rng.randint(1, 10)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = [f"new{rng.randrange(1000)}"] * rng.randint(0, 1)
+        pairs.append((" ".join(line), " ".join(copy)))
+    rows = spark.createDataFrame([(a, b, True) for a, b in pairs] + [(a[0], b[0], False) for a, b in zip(pairs, pairs[1:])],
+                                 "a string, b string, similar boolean")
+    words = {s: F.transform(F.split(s, " "), lambda w: F.xxhash64(w)) for s in "ab"}
+    marked = rows.select("similar", *[line_dedup._marks(words[s]).alias(s) for s in "ab"])
+    found = marked.select("similar", line_dedup._may_be_similar(F.col("a"), F.col("b")).alias("allowed")).collect()
+    assert all(r.similar == r.allowed for r in found)
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     """NULL and empty texts, a repeated row, near copies and columns whose names clash with inner ones."""
