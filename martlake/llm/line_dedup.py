@@ -34,6 +34,10 @@ BLOCKS = 8
 SHORT, MIDDLE = 9, 15
 # Words of two lines are told apart by numbers below this.
 NUMBERS = 0xF0000
+# Lines in a block of three to SHORT_LIST lines are compared with this many of them first.
+HUBS = 2
+# Rows of 64 bits that are sent to all tasks, 40 bytes each in memory.
+MOST_BIT_ROWS = 2_000_000
 # Lines that share a crowded block are told apart by this many times 64 bits.
 MARKS = 8
 
@@ -109,12 +113,12 @@ def _few_edits(a: Column, b: Column) -> Column:
             .otherwise(F.call_function("levenshtein", a, b, most) >= 0))
 
 
-def _similar(a: Column, b: Column, letters: tuple[Column, Column] | None = None) -> Column:
+def _similar(a: Column, b: Column) -> Column:
     """Whether two lines, as arrays of words, differ in few enough words.
 
     Words are first numbered by hash, so two of them may have the same number and lines look
     more alike than they are.  In that rare case the words are numbered anew, by their place
-    among the words of both lines.  ``letters`` are those of the hashed numbers, if known.
+    among the words of both lines.
     """
     def alike(numbers: list[Column]) -> Column:
         return _holds([_letters(n) for n in numbers], _few_edits)
@@ -126,21 +130,31 @@ def _similar(a: Column, b: Column, letters: tuple[Column, Column] | None = None)
     one_word_each = F.size(F.array_union(a, b)) == F.size(F.array_union(*hashed))
     anew = F.exists(F.array(F.array_union(a, b)), lambda words: alike(
         [F.transform(line, lambda w: F.array_position(words, w)) for line in (a, b)]))
-    look_alike = _few_edits(*letters) if letters else alike(hashed)
-    return F.when(in_place, True).when(~look_alike, False).when(one_word_each, True).otherwise(anew)
+    return F.when(in_place, True).when(~alike(hashed), False).when(one_word_each, True).otherwise(anew)
 
 
 def _texts(needed: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(digest, words, letters) of the needed digests only, each read again from its first place.
+    """(digest, words, line) of the needed digests only, each read again from its first place.
 
-    ``words`` are the hashes of the line's words and ``letters`` one character for each.
+    The needed lines are a small part of all texts.  So they are picked where the texts are read, by a
+    table of bits that every task has, and no other text is shuffled.  Places may share a bit; what is
+    picked for nothing goes with the last join.
     """
-    places = (distinct.join(needed, "digest").groupBy("first.id").agg(F.collect_list(F.struct("first.line_no", "digest")).alias("l")))
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored_side(places), "id")
-            .select(F.split("text", "\n").alias("lines"), F.explode("l").alias("l"))
-            .select(F.col("l.digest").alias("digest"), F.transform(
-                F.split(_normal(F.element_at("lines", F.col("l.line_no") + 1)), " "), lambda w: F.xxhash64(w)).alias("words"))
-            .select("digest", "words", _letters(_numbers(F.col("words"))).alias("letters")).checkpoint())
+    places = (distinct.join(needed, "digest").where("first.id IS NOT NULL")
+              .select("digest", "words", F.xxhash64("first.id", "first.line_no").alias("place")).checkpoint())
+    rows = min(places.count() // 8 + 1, MOST_BIT_ROWS)
+
+    def row_and_bit(place: Column) -> list[Column]:
+        return [F.pmod(place, F.lit(rows)).alias("row"), F.shiftrightunsigned(place, 58).cast("int").alias("bit")]
+
+    # A function of SQL, as the Python one takes no column for the number of places.
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
+    bits = places.select(*row_and_bit(F.col("place"))).groupBy("row").agg(F.bit_or(set_bit).alias("bits"))
+    picked = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "raw"))
+              .select("raw", *row_and_bit(F.xxhash64("id", "line_no"))).join(F.broadcast(bits), "row")
+              .where(F.getbit("bits", "bit") == 1).select(_normal(F.col("raw")).alias("line")))
+    lines = picked.groupBy(F.xxhash64("line").alias("digest")).agg(F.any_value("line").alias("line"))
+    return lines.join(places.select("digest", "words"), "digest").checkpoint()
 
 
 def _marks(hashes: Column) -> Column:
@@ -164,39 +178,42 @@ def _may_be_similar(a: Column, b: Column) -> Column:
     return changed + F.abs(a["words"] - b["words"]) <= 2 * most
 
 
-def _worded_alike(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _worded_alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line digests whose wording is similar."""
-    lengths = {s: distinct.select(F.col("digest").alias(s), F.col("words").alias(f"words_{s}")) for s in "ab"}
-    close = (pairs.join(lengths["a"], "a").join(lengths["b"], "b")
+    side = {s: texts.select(F.col("digest").alias(s), F.col("words").alias(f"words_{s}"), F.col("line").alias(f"line_{s}"))
+            for s in "ab"}
+    close = (pairs.join(side["a"].drop("line_a"), "a").join(side["b"].drop("line_b"), "b")
              .where(F.abs(F.col("words_a") - F.col("words_b")) <= F.greatest("words_a", "words_b") * MOST_EDITED)
              .select("a", "b").checkpoint())
-    texts = _texts(close.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), distinct, docs, id_col, text_col)
-    side = {s: texts.select(F.col("digest").alias(s), F.col("words").alias(f"words_{s}"), F.col("letters").alias(f"letters_{s}"))
-            for s in "ab"}
     # Pairs are few bytes but much work, so they are spread over all tasks of a shuffle.
-    spread = close.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = close.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (spread.join(side["a"], "a").join(side["b"], "b")
-            .where(_similar(F.col("words_a"), F.col("words_b"), (F.col("letters_a"), F.col("letters_b"))))
-            .select("a", "b").checkpoint())
+            .where(_holds([F.split("line_a", " "), F.split("line_b", " ")], _similar)).select("a", "b").checkpoint())
 
 
 def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Pairs (a, b) of line digests with similar wording.
 
-    A block that many lines share pairs them with a few hubs only.  Where that leaves lines
+    They connect all lines that any chain of such pairs connects.  A block that three lines
+    or more share pairs them with few hubs only.  Where that leaves lines
     unconnected, each is compared with all lines of other groups that share the block, so no
     link is lost.
     """
     blocks = distinct.select(F.col("digest").alias("id"), F.explode("blocks").alias("v"))
     twos, longer = shared_lists(blocks)
-    links = _worded_alike(pairs_in_lists(twos, longer), distinct, docs, id_col, text_col)
-    long = longer.where(F.col("docs") > SHORT_LIST)
-    if long.isEmpty():
+    needed = twos.select(F.explode(F.array("a", "b")).alias("digest")).unionByName(longer.select(F.col("id").alias("digest")))
+    texts = _texts(needed.distinct(), distinct, docs, id_col, text_col)
+    crowded = F.col("docs") > SHORT_LIST
+    pairs = pairs_in_lists(twos, longer.where(~crowded), short_list=2, hubs_of_list=HUBS)
+    links = _worded_alike(pairs.unionByName(pairs_in_lists(twos.limit(0), longer.where(crowded))).distinct(), texts)
+    if longer.isEmpty():
         return links
-    placed = unconnected(long, links)
-    texts = _texts(placed.select(F.col("id").alias("digest")).distinct(), distinct, docs, id_col, text_col)
-    marked = placed.join(texts.select(F.col("digest").alias("id"), _marks(F.col("words")).alias("about")), "id").checkpoint()
-    return links.unionByName(_worded_alike(pairs_left_apart(marked, _may_be_similar), distinct, docs, id_col, text_col))
+    placed = unconnected(longer, links)
+    # As the one element of an array, the hashes are computed once and not for each part of the marks.
+    hashes = F.array(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    marks = texts.select(F.col("digest").alias("id"), F.get(F.transform(hashes, _marks), 0).alias("about"))
+    marked = placed.join(marks, "id").checkpoint()
+    return links.unionByName(_worded_alike(pairs_left_apart(marked, _may_be_similar), texts))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

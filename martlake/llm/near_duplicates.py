@@ -54,20 +54,20 @@ def shared_lists(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listed.where("docs = 2").select("a", "b"), longer
 
 
-def pairs_in_lists(twos: DataFrame, longer: DataFrame) -> DataFrame:
+def pairs_in_lists(twos: DataFrame, longer: DataFrame, short_list: int = SHORT_LIST, hubs_of_list: int = HUBS) -> DataFrame:
     """Distinct pairs (a, b) proposed by the lists that ``shared_lists`` returns.
 
     A short list proposes all its pairs.  In a longer one every member is paired with a few
     hubs only, so the pairs grow with the rows and not with the square of a list.
     """
-    short = longer.where(F.col("docs") <= SHORT_LIST).select("v", "id")
+    short = longer.where(F.col("docs") <= short_list).select("v", "id")
     pairs = (short.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
              .select("ids", F.posexplode("ids").alias("at", "a"))
-             .select("a", F.explode(F.slice("ids", F.col("at") + 2, SHORT_LIST)).alias("b"))
+             .select("a", F.explode(F.slice("ids", F.col("at") + 2, short_list)).alias("b"))
              .unionByName(twos))
-    long = longer.where(F.col("docs") > SHORT_LIST).select("v", "id")
+    long = longer.where(F.col("docs") > short_list).select("v", "id")
     hubs = None
-    for turn in range(HUBS):
+    for turn in range(hubs_of_list):
         # The least member by a different hash each time, found by map-side aggregation.
         found = long.groupBy("v").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), F.col("id").alias("hub")))
                                       .alias("least")).select("v", F.col("least.hub").alias("hub"))

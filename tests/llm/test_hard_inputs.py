@@ -6,12 +6,13 @@ import hashlib
 import random
 import time
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martlake.llm import line_dedup, pseudonyms, warc
+from martlake.llm import joins, line_dedup, pseudonyms, warc
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, line string, id bigint, row string, a string"
 
@@ -88,6 +89,28 @@ def test_marks_allow_all_similar_lines_and_rule_out_those_with_a_common_passage(
     assert all(r.similar == r.allowed for r in found)
 
 
+def test_only_lines_that_may_be_similar_are_shuffled(spark, monkeypatch):
+    # Made up: 300 lines of random words, and one similar to the last of them.
+    rng = random.Random(11)
+    lines = [" ".join(f"{rng.getrandbits(64):x}" for _ in range(2000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines + [lines[-1] + " end"])), "doc_id bigint, text string")
+    store = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        return {str(f): f.stat().st_size for d in store.localDirsString() for f in Path(d).glob("*/shuffle_*.data")}
+
+    # As with tables too large to be sent to all tasks.
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = shuffled()
+    try:
+        assert [r.doc_id for r in line_dedup.repeated_lines(docs).collect()] == [300]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    written = sum(size for name, size in shuffled().items() if name not in before)
+    assert 0 < written < sum(map(len, lines)) / 10
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     """NULL and empty texts, a repeated row, near copies and columns whose names clash with inner ones."""
