@@ -44,7 +44,9 @@ MARKS = 8
 
 def _trimmed(line: Column) -> Column:
     """``line`` without outer white space; most lines have none and skip the slow search for it."""
-    bare = (F.ascii(line) > 32) & (F.ascii(F.right(line, F.lit(1))) > 32)
+    bare = F.ascii(line) > 32
+    for space in WHITE_SPACE:
+        bare = bare & ~F.endswith(line, F.lit(space))
     return F.when(bare, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
@@ -61,27 +63,32 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _with_blocks(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its ``digest``, number of ``words`` and ``blocks``."""
-    def simhash(i: Column) -> Column:
+    def simhash(a: Column, b: Column, c: Column) -> Column:
         # Of three words: each bit as in most of them.  Where two are equal, that is their hash whatever the third one is,
         # so the bits that an odd number of words has are added.
-        a, b, c = (F.get("h", i + k) for k in range(3))
         return F.xxhash64(a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b))), a.bitwiseXOR(b).bitwiseXOR(c))
 
     def starts(run: int) -> Column:
         return F.sequence(F.lit(0), F.greatest(F.col("words") - run, F.lit(0)))
 
+    def runs(at: Column, run: int) -> Column:
+        # The words are looked up once, however often their hashes are used.
+        return F.transform(at, lambda i: F.struct(*[F.get("h", i + k).alias(f"h{k}") for k in range(run)]))
+
     words = F.col("words")
     hashed = lines.select(*[c for c in lines.columns if c != "line"], F.xxhash64("line").alias("digest"),
-                          F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h")).withColumn("words", F.size("h"))
+                          F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h")).withColumns(
+                              {"words": F.size("h"), "most": F.floor(F.lit((BLOCKS << 31) - 1) / F.size("h"))})
     # Two arrays have the same hash as one array of their elements.
     without_one = F.transform(starts(1), lambda i: F.xxhash64(F.slice("h", F.lit(1), i), F.slice("h", i + 2, words)))
     # The hash of its first word decides whether a run is kept, whatever else the line holds.
-    kept = F.filter(starts(5), lambda i: F.shiftrightunsigned(F.get("h", i), 33) * words < BLOCKS << 31)
+    kept = F.filter(starts(5), lambda i: F.shiftrightunsigned(F.get("h", i), 33) <= F.col("most"))
     none = F.array().cast("array<bigint>")
     return hashed.withColumn("blocks", F.array_distinct(F.concat(
         F.when(words.between(LEAST_WORDS - 1, SHORT), F.array_append(without_one, F.xxhash64("h"))).otherwise(none),
-        F.when(words.between(SHORT - 1, MIDDLE), F.transform(starts(3), simhash)).otherwise(none),
-        F.when(words > MIDDLE - 3, F.transform(kept, lambda i: F.xxhash64(simhash(i), simhash(i + 2)))).otherwise(none)))).drop("h")
+        F.when(words.between(SHORT - 1, MIDDLE), F.transform(runs(starts(3), 3), lambda r: simhash(r["h0"], r["h1"], r["h2"]))).otherwise(none),
+        F.when(words > MIDDLE - 3, F.transform(runs(kept, 5), lambda r: F.xxhash64(
+            simhash(r["h0"], r["h1"], r["h2"]), simhash(r["h2"], r["h3"], r["h4"])))).otherwise(none)))).drop("h", "most")
 
 
 def _numbers(words: Column) -> Column:
@@ -126,33 +133,39 @@ def _similar(a: Column, b: Column) -> Column:
     # Most similar lines have a few words replaced and all others in their places.
     unlike = F.size(F.filter(F.zip_with(a, b, lambda v, w: v != w), lambda differs: differs))
     in_place = (F.size(a) == F.size(b)) & (unlike <= MOST_EDITED * F.size(a))
-    hashed = [_numbers(a), _numbers(b)]
-    one_word_each = F.size(F.array_union(a, b)) == F.size(F.array_union(*hashed))
     anew = F.exists(F.array(F.array_union(a, b)), lambda words: alike(
         [F.transform(line, lambda w: F.array_position(words, w)) for line in (a, b)]))
-    return F.when(in_place, True).when(~alike(hashed), False).when(one_word_each, True).otherwise(anew)
+    return in_place | _holds([_numbers(a), _numbers(b)], lambda v, w: alike([v, w]) & (
+        (F.size(F.array_union(a, b)) == F.size(F.array_union(v, w))) | anew))
 
 
-def _texts(needed: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(digest, words, line) of the needed digests only, each read again from its first place.
+def _picked(rows: DataFrame, key: Column, places: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, is in the column ``place`` of ``places``, and a few others.
 
-    The needed lines are a small part of all texts.  So they are picked where the texts are read, by a
-    table of bits that every task has, and no other text is shuffled.  Places may share a bit; what is
-    picked for nothing goes with the last join.
+    They are picked by a table of bits that every task has, so no row is shuffled.  Places may share a bit.
     """
-    places = (distinct.join(needed, "digest").where("first.id IS NOT NULL")
-              .select("digest", "words", F.xxhash64("first.id", "first.line_no").alias("place")).checkpoint())
-    rows = min(places.count() // 8 + 1, MOST_BIT_ROWS)
+    bit_rows = min(places.count() // 8 + 1, MOST_BIT_ROWS)
 
     def row_and_bit(place: Column) -> list[Column]:
-        return [F.pmod(place, F.lit(rows)).alias("row"), F.shiftrightunsigned(place, 58).cast("int").alias("bit")]
+        return [F.pmod(place, F.lit(bit_rows)).alias("row"), F.shiftrightunsigned(place, 58).cast("int").alias("bit")]
 
     # A function of SQL, as the Python one takes no column for the number of places.
     set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
     bits = places.select(*row_and_bit(F.col("place"))).groupBy("row").agg(F.bit_or(set_bit).alias("bits"))
-    picked = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "raw"))
-              .select("raw", *row_and_bit(F.xxhash64("id", "line_no"))).join(F.broadcast(bits), "row")
-              .where(F.getbit("bits", "bit") == 1).select(_normal(F.col("raw")).alias("line")))
+    return (rows.select(*rows.columns, *row_and_bit(key)).join(F.broadcast(bits), "row")
+            .where(F.getbit("bits", "bit") == 1).select(*rows.columns))
+
+
+def _texts(needed: DataFrame, distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(digest, words, line) of the needed digests only, each read again from its first place.
+
+    The needed lines are a small part of all texts, so they are picked where the texts are read.  What is
+    picked for nothing goes with the last join.
+    """
+    places = (distinct.join(needed, "digest").where("first.id IS NOT NULL")
+              .select("digest", "words", F.xxhash64("first.id", "first.line_no").alias("place")).checkpoint())
+    raw = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "raw"))
+    picked = _picked(raw, F.xxhash64("id", "line_no"), places).select(_normal(F.col("raw")).alias("line"))
     lines = picked.groupBy(F.xxhash64("line").alias("digest")).agg(F.any_value("line").alias("line"))
     return lines.join(places.select("digest", "words"), "digest").checkpoint()
 
@@ -211,7 +224,8 @@ def _similar_pairs(distinct: DataFrame, docs: DataFrame, id_col: str, text_col:
     placed = unconnected(longer, links)
     # As the one element of an array, the hashes are computed once and not for each part of the marks.
     hashes = F.array(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-    marks = texts.select(F.col("digest").alias("id"), F.get(F.transform(hashes, _marks), 0).alias("about"))
+    compared = _picked(texts, F.col("digest"), placed.select(F.col("id").alias("place")).distinct())
+    marks = compared.select(F.col("digest").alias("id"), F.get(F.transform(hashes, _marks), 0).alias("about"))
     marked = placed.join(marks, "id").checkpoint()
     return links.unionByName(_worded_alike(pairs_left_apart(marked, _may_be_similar), texts))
 

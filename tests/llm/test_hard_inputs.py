@@ -89,6 +89,22 @@ def test_marks_allow_all_similar_lines_and_rule_out_those_with_a_common_passage(
     assert all(r.similar == r.allowed for r in found)
 
 
+def test_picked_lines_are_all_those_asked_for_and_few_others(spark):
+    lines = spark.range(20_000).select(F.xxhash64("id").alias("digest"), "id")
+    asked = lines.where("id % 50 = 0").select(F.col("digest").alias("place"))
+    picked = {r.id for r in line_dedup._picked(lines, F.col("digest"), asked).collect()}
+    assert picked >= set(range(0, 20_000, 50)) and len(picked) < 5_000
+    assert line_dedup._picked(lines, F.col("digest"), asked.limit(0)).isEmpty()
+
+
+def test_white_space_around_lines_is_no_difference(spark):
+    # Made up: one line with each kind of white space before and after it.
+    line = "these five words stand here"
+    docs = spark.createDataFrame([(i, f"{a}{line}{b}") for i, (a, b) in enumerate(
+        [("", "")] + [(c, "") for c in " \t\x0b\x0c\r"] + [("", c) for c in " \t\x0b\x0c\r"])], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == set(range(1, 11))
+
+
 def test_only_lines_that_may_be_similar_are_shuffled(spark, monkeypatch):
     # Made up: 300 lines of random words, and one similar to the last of them.
     rng = random.Random(11)
